@@ -23,10 +23,12 @@ def global_positions(
     position: str = "position",
     running_sum_of: str | None = None,
     running_sum: str = "running_sum",
+    grand_total: str | None = None,
 ) -> DataFrame:
     """``df`` with ``position`` (1-based place in ``order``) and, when
     ``running_sum_of`` is given, the running sum of that column in the same
-    order.  ``order`` must be a total order for positions to be repeatable."""
+    order, and when ``grand_total`` is named, the sum over all rows.
+    ``order`` must be a total order for positions to be repeatable."""
     ranged = df.repartitionByRange(*order).withColumn(_PART, F.spark_partition_id())
     local = Window.partitionBy(_PART).orderBy(*order)
     whole_range = Window.partitionBy(_PART)
@@ -40,21 +42,45 @@ def global_positions(
         F.first("_range_rows").alias("_rows"),
         *([F.first("_range_sum").alias("_sum")] if running_sum_of else []),
     )
+    # One row per range partition: the window below runs over a table as
+    # small as the partition count.
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
     offsets = ranges.select(
         _PART,
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_row_offset"),
-        *(
-            [F.sum("_sum").over(before).alias("_sum_offset")]
-            if running_sum_of
-            else []
-        ),
+        *([F.sum("_sum").over(before).alias("_sum_offset")] if running_sum_of else []),
+        *([F.sum("_sum").over(everything).alias("_grand_total")] if running_sum_of and grand_total else []),
     )
     out = numbered.join(F.broadcast(offsets), _PART)
     result = {position: (F.col("_row_offset") + F.col("_local_pos")).cast("bigint")}
     if running_sum_of:
         result[running_sum] = F.coalesce(F.col("_sum_offset") + F.col("_local_sum"), F.col("_local_sum"))
+        if grand_total:
+            result[grand_total] = F.col("_grand_total")
     return out.withColumns(result).select(*df.columns, *result.keys())
 
 
-__all__ = ["global_positions"]
+
+
+def rank_within_groups(df: DataFrame, groups: Sequence[str], value: str, rank: str = "rank") -> DataFrame:
+    """``df`` with ``rank`` = 1 + the number of rows of the same group with a
+    strictly larger ``value`` (ties share a rank, the next rank skips).
+
+    Rows are range-partitioned by (groups, value descending), so one large
+    group spreads over several partitions while equal values stay together;
+    each partition ranks locally and adds the row count of the same group in
+    the partitions before it."""
+    order = [*[F.col(g) for g in groups], F.col(value).desc()]
+    ranged = df.repartitionByRange(*order).withColumn(_PART, F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local_rank", F.rank().over(Window.partitionBy(_PART, *groups).orderBy(F.col(value).desc()))
+    )
+    counts = ranged.groupBy(_PART, *groups).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(_PART, *groups, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    joined = local.join(offsets, [_PART, *groups])
+    return joined.withColumn(rank, (F.col("_offset") + F.col("_local_rank")).cast("int")).select(*df.columns, rank)
+
+
+__all__ = ["global_positions", "rank_within_groups"]
