@@ -38,6 +38,8 @@ def register_tables(spark: SparkSession, database: str, root: str) -> DataFrame:
             f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({cols}) USING csv "
             f"OPTIONS ({options}) LOCATION {_quote(raw_path(root, table))} COMMENT {_quote(TABLE_COMMENTS[table])}"
         )
+        # A re-landed folder holds new part files; drop the cached listing.
+        spark.catalog.refreshTable(f"`{database}`.`{table}`")
         registered = spark.table(f"`{database}`.`{table}`")
         rows.append((table, len(registered.columns), registered.count()))
     return spark.createDataFrame(rows, "table_name string, column_count int, row_count bigint")
