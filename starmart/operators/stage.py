@@ -124,7 +124,15 @@ def build_stage(clean: CleanInputs, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) ->
     (region 0 is a real region, filling first would move unmatched customers
     there) and before any hashing (rows that print alike share one key)."""
     customer_side = enrich_customers(clean.customers, clean.addresses, clean.regions, clean.divisions)
-    sales = clean.sales.select(*SALES_COLUMNS)
+    return stage_from_customer_side(clean.sales, customer_side, hot_key_rows)
+
+
+def stage_from_customer_side(
+    sales: DataFrame, customer_side: DataFrame, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS
+) -> DataFrame:
+    """The filled stage from cleaned sales lines and an enriched customer side
+    (see :func:`enrich_customers`), which a long-running job can compute once."""
+    sales = sales.select(*SALES_COLUMNS)
     joined = join_sales_customers(sales, customer_side, hot_key_rows=hot_key_rows)
     parts = calendar_parts(parse_dmy("invoice_date"))
     staged = joined.select(
@@ -158,4 +166,5 @@ __all__ = [
     "filter_invoice",
     "join_sales_customers",
     "sales_stage",
+    "stage_from_customer_side",
 ]
