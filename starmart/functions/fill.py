@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
 from starmart import NOT_PROVIDED
-from starmart.functions.text import quote_name
+from starmart.functions.text import WHITESPACE_SQL, quote_name
 
 
 def fill_text(name: str, value: str = NOT_PROVIDED) -> Column:
     """NULL, empty or whitespace-only text replaced by ``value``."""
     q = quote_name(name)
     literal = value.replace("'", "\\'")
-    return F.expr(f"CASE WHEN {q} IS NULL OR {q} RLIKE '^\\\\s*$' THEN '{literal}' ELSE {q} END")
+    return F.expr(f"CASE WHEN {q} IS NULL OR btrim({q}, {WHITESPACE_SQL}) = '' THEN '{literal}' ELSE {q} END")
 
 
 def fill_number(name: str, data_type: DataType, value: int = 0) -> Column:

@@ -36,6 +36,18 @@ def drop_header_rows(df: DataFrame, sentinel: str) -> DataFrame:
     return df.filter(~header_marker(sentinel).eqNullSafe(F.lit(sentinel.lower())))
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Rows equal in every column kept once (combined map-side before the shuffle)."""
+    return df.distinct()
+
+
+def cast_columns(df: DataFrame, decimals: Sequence[str] = (), integers: Sequence[str] = ()) -> DataFrame:
+    """Give extract text its type: every column trimmed (empty becomes NULL),
+    ``decimals`` read with a decimal comma as decimal(24,8) and ``integers`` as
+    int; malformed values become NULL."""
+    return df.select(*_typed(df.columns, decimals, integers))
+
+
 def _typed(columns: Sequence[str], decimals: Sequence[str] = (), integers: Sequence[str] = ()) -> list[Column]:
     out = []
     for name in columns:
@@ -92,6 +104,8 @@ def clean_divisions(divisao: DataFrame) -> DataFrame:
 
 
 __all__ = [
+    "cast_columns",
+    "distinct_rows",
     "clean_addresses",
     "clean_customers",
     "clean_divisions",

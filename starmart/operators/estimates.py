@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart import NOT_PROVIDED
-from starmart.operators.model import Star
 
 DISTINCT_RELATIVE_ERROR = 0.01
 """Relative standard deviation asked of the HyperLogLog++ sketches."""
@@ -24,11 +23,12 @@ def approx_distinct_customers_by_region_month(stage: DataFrame) -> DataFrame:
     )
 
 
-def approx_invoice_amount_quantiles(star: Star) -> DataFrame:
+def approx_invoice_amount_quantiles(fact_rows: DataFrame) -> DataFrame:
     """Estimated median, 90th and 99th percentile invoice amount per region,
-    from mergeable quantile summaries (each an actual invoice amount)."""
-    per_region = star.fact.join(star.dim_locality.select("PK_LOCALITY", "region_name"), "PK_LOCALITY")
-    quantiles = per_region.groupBy("region_name").agg(
+    from mergeable quantile summaries (each an actual invoice amount).
+    ``fact_rows`` is the fact joined to the locality dimension, or the fact
+    keyed by attributes."""
+    quantiles = fact_rows.groupBy("region_name").agg(
         F.percentile_approx("TOTAL_SALES_AMOUNT", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("_q")
     )
     return quantiles.select(

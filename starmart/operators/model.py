@@ -55,17 +55,28 @@ def with_dimension_keys(stage: DataFrame, encoding: str = "framed") -> DataFrame
     )
 
 
-def fact_sales(stage: DataFrame, encoding: str = "framed") -> DataFrame:
-    """One row per (customer version, locality, invoice date, invoice number):
-    ORDER_QTY counts stage lines (not orders), TOTAL_SALES_AMOUNT sums
-    ``total`` and QTY_ITEM_SOLD sums ``sales_quantity``.  The sum and count are
-    combined map-side before the shuffle."""
-    grain = [*CUSTOMER_ATTRIBUTES, *LOCALITY_ATTRIBUTES, *TIME_ATTRIBUTES, "invoice_number"]
-    grouped = stage.groupBy(*grain).agg(
+FACT_GRAIN = [*CUSTOMER_ATTRIBUTES, *LOCALITY_ATTRIBUTES, *TIME_ATTRIBUTES, "invoice_number"]
+"""The fact's grain in natural attributes: each dimension key is a function of
+its attributes, so this grain equals (PK_CUSTOMER, PK_LOCALITY, PK_TIME, invoice)."""
+
+
+def fact_by_attributes(stage: DataFrame) -> DataFrame:
+    """The fact's rows and measures keyed by the dimension attributes instead of
+    the dimension keys.  Reports that would join the fact back to its
+    dimensions group this directly: same rows, no hashing and no joins.  The
+    sum and count are combined map-side before the shuffle."""
+    return stage.groupBy(*FACT_GRAIN).agg(
         F.count(F.lit(1)).alias("ORDER_QTY"),
         F.sum("total").alias("TOTAL_SALES_AMOUNT"),
         F.sum("sales_quantity").cast("bigint").alias("QTY_ITEM_SOLD"),
     )
+
+
+def fact_sales(stage: DataFrame, encoding: str = "framed") -> DataFrame:
+    """One row per (customer version, locality, invoice date, invoice number):
+    ORDER_QTY counts stage lines (not orders), TOTAL_SALES_AMOUNT sums
+    ``total`` and QTY_ITEM_SOLD sums ``sales_quantity``."""
+    grouped = fact_by_attributes(stage)
     return grouped.select(
         *[surrogate_key(list(attrs), encoding).alias(key) for key, attrs in DIMENSIONS.values()],
         "invoice_number",
@@ -106,6 +117,8 @@ def build_star(stage: DataFrame, encoding: str = "framed") -> Star:
 
 __all__ = [
     "DIMENSIONS",
+    "FACT_GRAIN",
+    "fact_by_attributes",
     "Star",
     "build_star",
     "dim_customer",

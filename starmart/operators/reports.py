@@ -51,15 +51,28 @@ def sales_report(star: Star, by: list[str], customer=False, locality=False, time
     )
 
 
-def sales_report_by_region_year(star: Star) -> DataFrame:
-    """Invoices and measures per region name and year, by name, never by code."""
-    return sales_report(star, ["region_name", "year"], locality=True, time=True)
+def report_by_attributes(fact_rows: DataFrame, by: list[str]) -> DataFrame:
+    """Fact measures summed by dimension attributes, from the fact keyed by
+    attributes (see :func:`starmart.operators.model.fact_by_attributes`)."""
+    return fact_rows.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.sum("ORDER_QTY").cast("bigint").alias("ORDER_QTY"),
+        F.sum("TOTAL_SALES_AMOUNT").cast("decimal(34,8)").alias("TOTAL_SALES_AMOUNT"),
+        F.sum("QTY_ITEM_SOLD").cast("bigint").alias("QTY_ITEM_SOLD"),
+    )
+
+
+def sales_report_by_region_year(fact_rows: DataFrame) -> DataFrame:
+    """Invoices and measures per region name and year, by name, never by code.
+    ``fact_rows`` is the fact joined to its dimensions, or equally the fact
+    keyed by attributes."""
+    return report_by_attributes(fact_rows, ["region_name", "year"])
 
 
-def sales_by_customer_segment(star: Star) -> DataFrame:
+def sales_by_customer_segment(fact_rows: DataFrame) -> DataFrame:
     """Sales per business family, customer type and business unit."""
     return (
-        fact_with_dimensions(star, customer=True)
+        fact_rows
         .groupBy("business_family", "customer_type", "business_unit")
         .agg(
             F.count_distinct("customerkey").alias("customers"),
@@ -70,10 +83,10 @@ def sales_by_customer_segment(star: Star) -> DataFrame:
     )
 
 
-def regional_manager_sales(star: Star) -> DataFrame:
+def regional_manager_sales(fact_rows: DataFrame) -> DataFrame:
     """Yearly sales and customers per regional sales manager."""
     return (
-        fact_with_dimensions(star, customer=True, time=True)
+        fact_rows
         .groupBy("regional_sales_mgr", "year")
         .agg(
             F.count_distinct("customerkey").alias("customers"),
@@ -225,6 +238,7 @@ __all__ = [
     "monthly_sales_by_region",
     "on_time_delivery_by_month",
     "regional_manager_sales",
+    "report_by_attributes",
     "sales_by_country_city",
     "sales_by_customer_segment",
     "sales_by_division_quarter",

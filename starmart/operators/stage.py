@@ -70,6 +70,31 @@ def clean_inputs(extracts: Extracts) -> CleanInputs:
     )
 
 
+def join_addresses(customers: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Customers left-joined to addresses on ``address_number``; a customer
+    without an address keeps its row and its own address number."""
+    return customers.alias("c").join(
+        addresses.alias("a"), F.col("c.address_number") == F.col("a.address_number"), "left"
+    ).select(
+        "c.*", *[F.col(f"a.{n}") for n in ADDRESS_COLUMNS if n != "address_number"]
+    )
+
+
+def join_regions(df: DataFrame, regions: DataFrame) -> DataFrame:
+    """Left lookup of the region; ``region_code`` and ``region_name`` come from
+    the lookup side, so both are NULL when it fails."""
+    return df.alias("x").join(regions.alias("r"), F.col("x.region_code") == F.col("r.region_code"), "left").select(
+        *[F.col(f"x.{c}") for c in df.columns if c != "region_code"], F.col("r.region_code"), F.col("r.region_name")
+    )
+
+
+def join_divisions(df: DataFrame, divisions: DataFrame) -> DataFrame:
+    """Left lookup of the division; code and name come from the lookup side."""
+    return df.alias("x").join(divisions.alias("d"), F.col("x.division") == F.col("d.division"), "left").select(
+        *[F.col(f"x.{c}") for c in df.columns if c != "division"], F.col("d.division"), F.col("d.division_name")
+    )
+
+
 def enrich_customers(
     customers: DataFrame, addresses: DataFrame, regions: DataFrame, divisions: DataFrame
 ) -> DataFrame:
@@ -82,24 +107,8 @@ def enrich_customers(
     No broadcast is forced: Spark broadcasts a side only when its estimated
     size (and, under adaptive execution, its measured size) is below
     ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise."""
-    c = customers.alias("c")
-    a = addresses.alias("a")
-    r = regions.alias("r")
-    d = divisions.alias("d")
-    joined = (
-        c.join(a, F.col("c.address_number") == F.col("a.address_number"), "left")
-        .join(r, F.col("c.region_code") == F.col("r.region_code"), "left")
-        .join(d, F.col("c.division") == F.col("d.division"), "left")
-    )
-    return joined.select(
-        *[F.col(f"c.{n}") for n in CUSTOMER_ATTRIBUTES],
-        F.col("c.address_number"),
-        *[F.col(f"a.{n}") for n in ADDRESS_COLUMNS if n != "address_number"],
-        F.col("r.region_code"),
-        F.col("r.region_name"),
-        F.col("d.division"),
-        F.col("d.division_name"),
-    )
+    joined = join_divisions(join_regions(join_addresses(customers, addresses), regions), divisions)
+    return joined.select(*CUSTOMER_SIDE_COLUMNS)
 
 
 def add_calendar(df: DataFrame, date_col: str = "invoice_date") -> DataFrame:
@@ -164,6 +173,9 @@ __all__ = [
     "clean_inputs",
     "enrich_customers",
     "filter_invoice",
+    "join_addresses",
+    "join_divisions",
+    "join_regions",
     "join_sales_customers",
     "sales_stage",
     "stage_from_customer_side",

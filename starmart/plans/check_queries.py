@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starmart import NOT_PROVIDED
 from starmart.operators import model, quality
-from starmart.operators.clean import clean_customers, clean_sales_lines
+from starmart.operators.clean import clean_addresses, clean_customers, clean_sales_lines
+from starmart.operators.members import sales_keys
 from starmart.operators.ordering import preview
 from starmart.operators.stage import build_stage, clean_inputs
 from starmart.plans.sql_fragments import (
@@ -29,10 +30,9 @@ from starmart.sources.tables import read_extracts, read_table
 
 
 def customers_without_sales_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned customers that have no sales line."""
-    return quality.customers_without_sales(
-        clean_customers(read_table(spark, folder, "clientes")), clean_sales_lines(read_table(spark, folder, "vendas"))
-    )
+    """Cleaned customers that have no sales line (only the sales key column is read)."""
+    buyers = sales_keys(read_table(spark, folder, "vendas", spread=False), ["customerkey"])
+    return quality.customers_without_sales(clean_customers(read_table(spark, folder, "clientes")), buyers)
 
 
 def check_unique_keys_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,9 +61,12 @@ def orphan_sales_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customers_without_address_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers whose address is missing."""
-    clean = clean_inputs(read_extracts(spark, folder))
-    return quality.customers_without_address(clean.customers, clean.addresses, clean.sales)
+    """Customers whose address is missing (only the sales key column is read)."""
+    extracts = read_extracts(spark, folder)
+    buyers = sales_keys(read_table(spark, folder, "vendas", spread=False), ["customerkey"])
+    return quality.customers_without_address(
+        clean_customers(extracts.clientes), clean_addresses(extracts.endereco), buyers
+    )
 
 
 def unmatched_lookup_codes_query(spark: SparkSession, folder: str) -> DataFrame:

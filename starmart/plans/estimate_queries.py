@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import estimates, grouping
 from starmart.operators.clean import clean_addresses, clean_customers
-from starmart.plans.star_queries import stage_of, star_of
+from starmart.operators.model import fact_by_attributes
+from starmart.plans.star_queries import stage_of
 from starmart.sources.tables import read_table
 from starmart.sources.workspace import checkpoint_root
 
@@ -21,7 +22,7 @@ def approx_distinct_customers_by_region_month_query(spark: SparkSession, folder:
 
 def approx_invoice_amount_quantiles_query(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated invoice amount quantiles per region."""
-    return estimates.approx_invoice_amount_quantiles(star_of(spark, folder))
+    return estimates.approx_invoice_amount_quantiles(fact_by_attributes(stage_of(spark, folder)))
 
 
 def approx_heavy_hitter_items_query(spark: SparkSession, folder: str) -> DataFrame:

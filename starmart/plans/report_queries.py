@@ -8,7 +8,7 @@ from starmart import NOT_PROVIDED
 from starmart.operators import analytics, lines, model, reports
 from starmart.operators.clean import clean_sales_lines
 from starmart.plans.sql_fragments import CLEAN_SALES_SQL, FACT_CTES, STAGE_CTES, date_sql, decimal_sql, header_sql, trim_sql, with_ctes
-from starmart.plans.star_queries import stage_of, star_of
+from starmart.plans.star_queries import stage_of
 from starmart.schemas import SALES_COLUMNS
 from starmart.sources.tables import read_table
 
@@ -17,19 +17,24 @@ def _clean_sales(spark: SparkSession, folder: str) -> DataFrame:
     return clean_sales_lines(read_table(spark, folder, "vendas"))
 
 
+def _fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact with its dimension attributes, aggregated once from the stage."""
+    return model.fact_by_attributes(stage_of(spark, folder))
+
+
 def sales_report_by_region_year_query(spark: SparkSession, folder: str) -> DataFrame:
     """Fact measures per region name and year."""
-    return reports.sales_report_by_region_year(star_of(spark, folder))
+    return reports.sales_report_by_region_year(_fact_rows(spark, folder))
 
 
 def sales_by_customer_segment_query(spark: SparkSession, folder: str) -> DataFrame:
     """Fact measures per customer classification."""
-    return reports.sales_by_customer_segment(star_of(spark, folder))
+    return reports.sales_by_customer_segment(_fact_rows(spark, folder))
 
 
 def regional_manager_sales_query(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly sales per regional sales manager."""
-    return reports.regional_manager_sales(star_of(spark, folder))
+    return reports.regional_manager_sales(_fact_rows(spark, folder))
 
 
 def invoice_size_distribution_query(spark: SparkSession, folder: str) -> DataFrame:

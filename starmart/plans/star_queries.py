@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import NOT_PROVIDED
-from starmart.operators import clean, model, ordering
+from starmart.operators import clean, members, model, ordering
 from starmart.operators.stage import build_stage, clean_inputs, filter_invoice
 from starmart.plans.sql_fragments import (
     CLEAN_ADDRESSES_SQL,
@@ -66,19 +66,31 @@ def sales_stage_query(spark: SparkSession, folder: str) -> DataFrame:
     return stage_of(spark, folder)
 
 
+def _member_inputs(spark: SparkSession, folder: str):
+    ex = read_extracts(spark, folder)
+    return (
+        read_table(spark, folder, "vendas", spread=False),
+        clean.clean_customers(ex.clientes),
+        clean.clean_addresses(ex.endereco),
+        clean.clean_regions(ex.regiao),
+        clean.clean_divisions(ex.divisao),
+    )
+
+
 def dim_customer_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer dimension."""
-    return model.dim_customer(stage_of(spark, folder))
+    """Customer dimension, reading only the key columns of the sales lines."""
+    return members.customer_members(*_member_inputs(spark, folder))
 
 
 def dim_locality_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Locality dimension."""
-    return model.dim_locality(stage_of(spark, folder))
+    """Locality dimension, reading only the key columns of the sales lines."""
+    return members.locality_members(*_member_inputs(spark, folder))
 
 
 def dim_time_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Time dimension."""
-    return model.dim_time(stage_of(spark, folder))
+    """Time dimension, reading only the key and date columns of the sales lines."""
+    vendas, customers, *_ = _member_inputs(spark, folder)
+    return members.time_members(vendas, customers)
 
 
 def fact_sales_query(spark: SparkSession, folder: str) -> DataFrame:

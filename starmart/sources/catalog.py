@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators.stage import CleanInputs, clean_inputs
 from starmart.schemas import EXTRACTS
 from starmart.sources.delimited import CSV_OPTIONS
 from starmart.sources.landing import raw_path
+from starmart.sources.tables import Extracts
 
 TABLE_COMMENTS = {
     "vendas": "Sales lines as extracted",
@@ -50,4 +52,17 @@ def load_sources(spark: SparkSession, database: str) -> dict[str, DataFrame]:
     return {t: spark.table(f"`{database}`.`{t}`") for t in EXTRACTS}
 
 
-__all__ = ["load_sources", "register_tables"]
+def load_clean_sources(spark: SparkSession, database: str) -> CleanInputs:
+    """The five registered tables, cleaned (headers dropped, typed, de-duplicated)."""
+    return clean_inputs(Extracts(**load_sources(spark, database)))
+
+
+def sql_over_views(spark: SparkSession, frames: dict[str, DataFrame], query: str) -> DataFrame:
+    """Name each DataFrame as a session view and run ``query`` over them, for
+    ad-hoc SQL over the sources or the stage."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)
+
+
+__all__ = ["load_clean_sources", "load_sources", "register_tables", "sql_over_views"]

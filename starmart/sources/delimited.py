@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
@@ -60,14 +60,18 @@ def plain_text_decimals(df: DataFrame) -> DataFrame:
     )
 
 
-def write_delimited(df: DataFrame, path: str, single_partition: bool = False) -> None:
-    """Overwrite ``path`` with ';' text plus a header line.  Output is written
-    in parallel, one part per partition, unless ``single_partition`` asks for
-    one part (which funnels the whole table through one task)."""
-    out = plain_text_decimals(df)
+def write_delimited(df: DataFrame, path: str, single_partition: bool = False) -> int:
+    """Overwrite ``path`` with ';' text plus a header line and return the data
+    lines written, counted while writing (an observed metric, not a second
+    pass).  Output is written in parallel, one part per partition, unless
+    ``single_partition`` asks for one part (which funnels the whole table
+    through one task)."""
+    observation = Observation()
+    out = plain_text_decimals(df).observe(observation, F.count(F.lit(1)).alias("rows"))
     if single_partition:
         out = out.coalesce(1)
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return int(observation.get["rows"])
 
 
 __all__ = [

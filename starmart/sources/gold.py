@@ -48,15 +48,14 @@ def _replace_with_single_part(spark: SparkSession, staging: str, target: str) ->
 
 
 def publish_output(df: DataFrame, root: str, name: str, single_file: bool = False) -> int:
-    """Write one output; returns the data lines read back from it."""
+    """Write one output; returns the data lines written."""
     spark = df.sparkSession
     if single_file:
         staging = f"{root.rstrip('/')}/gold/_staging/{name}-{uuid.uuid4().hex[:12]}"
-        write_delimited(df, staging, single_partition=True)
+        rows = write_delimited(df, staging, single_partition=True)
         _replace_with_single_part(spark, staging, gold_path(root, name, True))
-    else:
-        write_delimited(df, gold_path(root, name))
-    return read_gold(spark, root, name, single_file).count()
+        return rows
+    return write_delimited(df, gold_path(root, name))
 
 
 def publish_gold(star: Star, root: str, single_file: bool = False) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schemas import EXTRACTS
-from starmart.sources.delimited import normalize_headers, read_delimited, write_delimited
+from starmart.sources.delimited import normalize_headers, write_delimited
 
 
 def raw_path(root: str, table: str) -> str:
@@ -15,10 +15,9 @@ def raw_path(root: str, table: str) -> str:
 
 def land_extract(df: DataFrame, table: str, root: str) -> int:
     """Write one extract's columns (landing columns excluded) to its raw folder,
-    replacing an earlier landing; returns the data lines readable there."""
+    replacing an earlier landing; returns the data lines written."""
     columns = EXTRACTS[table]
-    write_delimited(normalize_headers(df.select(*columns)), raw_path(root, table))
-    return read_delimited(df.sparkSession, raw_path(root, table), columns).count()
+    return write_delimited(normalize_headers(df.select(*columns)), raw_path(root, table))
 
 
 def land_raw_extracts(spark: SparkSession, extracts: dict[str, DataFrame], root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 EXTRACT_NAMES = ("vendas", "clientes", "endereco", "regiao", "divisao")
 SPREAD_TABLES = ("vendas",)
@@ -18,13 +19,14 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     A Parquet file is split by row groups, so one large row group reads as a
     single task and every per-row expression after it would run on one core.
     When the input is already split into enough partitions (the normal case for
-    a large table) nothing is added; otherwise a round-robin repartition
-    (deterministic on retry) hands the rows to all cores before the cleaning
-    expressions run.  The check inspects the plan only and runs no job."""
+    a large table) nothing is added; otherwise rows are hash-partitioned on
+    their whole content (deterministic on retry, with no sort, unlike a
+    round-robin repartition) before the cleaning expressions run.  The check
+    inspects the plan only and runs no job."""
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= parallelism:
         return df
-    return df.repartition(parallelism)
+    return df.repartition(parallelism, F.xxhash64(*[F.col(c) for c in df.columns]))
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool | None = None) -> DataFrame:

@@ -37,7 +37,8 @@ def test_quantiles_within_rank_error(spark, odd_folder):
     amounts = {}
     for r in star.fact.join(star.dim_locality, "PK_LOCALITY").select("region_name", "TOTAL_SALES_AMOUNT").collect():
         amounts.setdefault(r.region_name, []).append(r.TOTAL_SALES_AMOUNT)
-    got = {r.region_name: r for r in estimates.approx_invoice_amount_quantiles(star).collect()}
+    joined = star.fact.join(star.dim_locality, "PK_LOCALITY")
+    got = {r.region_name: r for r in estimates.approx_invoice_amount_quantiles(joined).collect()}
     assert set(got) == set(amounts)
     for region, values in amounts.items():
         values.sort()
