@@ -5,11 +5,13 @@
 * The sales -> customer join is salted for hot customers.  One customer may
   hold a large share of all sales lines; in a plain shuffle join every one of
   its lines would land in one task.  The heaviest keys are found by a cheap
-  partial-aggregated count, their lines are spread over ``buckets`` salt
-  values (a hash of the whole row, so a retried task reproduces the same
-  salt), and the few matching customer rows are replicated once per salt.
-  Keys that are not hot keep salt 0 and join exactly as before, so the result
-  never depends on which keys were judged hot.
+  partial-aggregated count; each gets as many salt buckets as it has rows per
+  ``rows_per_bucket`` (so a key holding a third of 100 TB gets enough buckets
+  to keep every task small), its lines are spread over those buckets by a
+  hash of the whole row (a retried task reproduces the same salt), and its
+  few customer rows are replicated once per bucket.  Keys that are not hot
+  keep salt 0 and join exactly as before, so the result never depends on
+  which keys were judged hot.
 """
 
 from __future__ import annotations
@@ -26,10 +28,11 @@ DEFAULT_HOT_KEY_ROWS = 200_000
 DEFAULT_MAX_HOT_KEYS = 10_000
 """At most this many heaviest keys are salted; every other key joins unsalted and exactly."""
 
-DEFAULT_SALT_BUCKETS = 32
+MAX_SALT_BUCKETS = 65_536
+"""Upper bound on the buckets of one key (its customer rows are replicated this often at most)."""
 
 _SALT = "_salt"
-_HOT = "_hot"
+_BUCKETS = "_buckets"
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_LOOKUP_MAX_ROWS) -> DataFrame:
@@ -42,43 +45,47 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_LOOKUP_MAX_ROWS) -
 
 
 def heaviest_keys(
-    df: DataFrame, key: str, min_rows: int = DEFAULT_HOT_KEY_ROWS, max_keys: int = DEFAULT_MAX_HOT_KEYS
+    df: DataFrame,
+    key: str,
+    min_rows: int = DEFAULT_HOT_KEY_ROWS,
+    max_keys: int = DEFAULT_MAX_HOT_KEYS,
+    max_buckets: int = MAX_SALT_BUCKETS,
 ) -> DataFrame:
     """Lazily: the up to ``max_keys`` values of ``key`` with the most rows, among
-    those with at least ``min_rows``.  The count is aggregated map-side first,
-    and the result is bounded by ``max_keys`` rows, so it can be broadcast."""
+    those with at least ``min_rows``, each with ``_buckets`` = its rows divided
+    by ``min_rows`` (rounded up, at most ``max_buckets``).  The count is
+    aggregated map-side first and the result is bounded by ``max_keys`` rows,
+    so it can be broadcast."""
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.filter(F.col("_rows") >= min_rows).orderBy(F.desc("_rows"), key).limit(max_keys).select(key)
+    hot = counts.filter(F.col("_rows") >= min_rows).orderBy(F.desc("_rows"), key).limit(max_keys)
+    buckets = F.least(F.ceil(F.col("_rows") / F.lit(min_rows)), F.lit(max_buckets)).cast("int")
+    return hot.select(key, buckets.alias(_BUCKETS))
 
 
-def salted_join(
-    large: DataFrame,
-    small: DataFrame,
-    key: str,
-    hot_keys: DataFrame,
-    how: str = "inner",
-    buckets: int = DEFAULT_SALT_BUCKETS,
-) -> DataFrame:
+def salted_join(large: DataFrame, small: DataFrame, key: str, hot_keys: DataFrame, how: str = "inner") -> DataFrame:
     """Equi-join ``large`` to ``small`` on ``key`` with hot keys salted.
 
-    ``hot_keys`` is a bounded one-column DataFrame (see :func:`heaviest_keys`).
-    ``how`` is ``inner`` or ``left`` (the large side is preserved)."""
+    ``hot_keys`` is a bounded DataFrame of (key, ``_buckets``), see
+    :func:`heaviest_keys`.  ``how`` is ``inner`` or ``left`` (the large side
+    is preserved)."""
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    flags = F.broadcast(hot_keys.select(key).distinct().withColumn(_HOT, F.lit(True)))
+    plan = F.broadcast(hot_keys.select(key, _BUCKETS))
     row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
     salted_large = (
-        large.join(flags, key, "left")
-        .withColumn(_SALT, F.when(F.col(_HOT), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
-        .drop(_HOT)
+        large.join(plan, key, "left")
+        .withColumn(_SALT, F.when(F.col(_BUCKETS) > 1, F.pmod(row_hash, F.col(_BUCKETS))).otherwise(F.lit(0)))
+        .drop(_BUCKETS)
     )
     salted_small = (
-        small.join(flags, key, "left")
+        small.join(plan, key, "left")
         .withColumn(
             _SALT,
-            F.explode(F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
+            F.explode(
+                F.when(F.col(_BUCKETS) > 1, F.sequence(F.lit(0), F.col(_BUCKETS) - 1)).otherwise(F.array(F.lit(0)))
+            ),
         )
-        .drop(_HOT)
+        .drop(_BUCKETS)
     )
     return salted_large.join(salted_small, [key, _SALT], how).drop(_SALT)
 
@@ -87,7 +94,7 @@ __all__ = [
     "DEFAULT_HOT_KEY_ROWS",
     "DEFAULT_LOOKUP_MAX_ROWS",
     "DEFAULT_MAX_HOT_KEYS",
-    "DEFAULT_SALT_BUCKETS",
+    "MAX_SALT_BUCKETS",
     "broadcast_if_small",
     "heaviest_keys",
     "salted_join",

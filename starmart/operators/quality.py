@@ -146,6 +146,19 @@ def reconcile_invoice_totals(sales: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def reconciliation_status_summary(reconciled: DataFrame) -> DataFrame:
+    """Invoices, source and fact amounts and their difference per reconciliation
+    status: one small row per status, for tracking dropped and multiplied sales."""
+    return reconciled.groupBy("status").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.sum("source_lines").cast("bigint").alias("source_lines"),
+        F.sum("fact_lines").cast("bigint").alias("fact_lines"),
+        F.sum("source_amount").cast("decimal(34,8)").alias("source_amount"),
+        F.sum("fact_amount").cast("decimal(34,8)").alias("fact_amount"),
+        F.sum("difference").cast("decimal(34,8)").alias("difference"),
+    )
+
+
 def orphan_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Lines whose customer key is NULL or unknown, summed per key.  Lines are
     summed per key first, so only one row per key meets the customer keys."""
@@ -278,6 +291,7 @@ __all__ = [
     "orphan_sales",
     "quarantine_reason",
     "reconcile_invoice_totals",
+    "reconciliation_status_summary",
     "split_sales_lines",
     "unmatched_lookup_codes",
 ]

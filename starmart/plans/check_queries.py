@@ -53,6 +53,11 @@ def reconcile_invoice_totals_query(spark: SparkSession, folder: str) -> DataFram
     return quality.reconcile_invoice_totals(clean.sales, model.fact_sales(build_stage(clean)))
 
 
+def reconciliation_status_summary_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices and amounts per reconciliation status."""
+    return quality.reconciliation_status_summary(reconcile_invoice_totals_query(spark, folder))
+
+
 def orphan_sales_query(spark: SparkSession, folder: str) -> DataFrame:
     """Sales of unknown customers per customer key."""
     return quality.orphan_sales(
@@ -154,6 +159,11 @@ b AS (SELECT coalesce(src.invoice_number, pub.invoice_number) AS invoice_number,
 FROM b""",
 )
 
+RECONCILIATION_STATUS_SUMMARY_SQL = f"""SELECT status, count(*) AS invoices, CAST(sum(source_lines) AS BIGINT) AS source_lines,
+  CAST(sum(fact_lines) AS BIGINT) AS fact_lines, CAST(sum(source_amount) AS DECIMAL(34,8)) AS source_amount,
+  CAST(sum(fact_amount) AS DECIMAL(34,8)) AS fact_amount, CAST(sum(difference) AS DECIMAL(34,8)) AS difference
+FROM ({RECONCILE_INVOICE_TOTALS_SQL}) GROUP BY status"""
+
 ORPHAN_SALES_SQL = with_ctes(
     _CHECK_CTES,
     """SELECT customerkey, count(*) AS lines, CAST(sum(coalesce(sales_amount, 0)) AS DECIMAL(34,8)) AS amount,

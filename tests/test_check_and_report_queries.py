@@ -10,7 +10,7 @@ from tests.conftest import assert_same_rows
 
 CHECKS = [
     "customers_without_sales", "check_unique_keys", "check_amount_identities", "reconcile_invoice_totals",
-    "orphan_sales", "customers_without_address", "unmatched_lookup_codes", "customer_key_versions",
+    "reconciliation_status_summary", "orphan_sales", "customers_without_address", "unmatched_lookup_codes", "customer_key_versions",
     "column_quality_profile", "quarantine_bad_sales_lines",
 ]
 REPORTS = [
