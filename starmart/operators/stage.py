@@ -111,9 +111,14 @@ def enrich_customers(
     return joined.select(*CUSTOMER_SIDE_COLUMNS)
 
 
+_DAY = "_calendar_day"
+
+
 def add_calendar(df: DataFrame, date_col: str = "invoice_date") -> DataFrame:
-    """Calendar parts of each row's own date; NULL for an invalid date."""
-    return df.withColumns(calendar_parts(parse_dmy(date_col)))
+    """Calendar parts of each row's own date; NULL for an invalid date.  The
+    date is parsed once into its own column, which the optimizer keeps rather
+    than re-parsing it for each of the five parts."""
+    return df.withColumn(_DAY, parse_dmy(date_col)).withColumns(calendar_parts(F.col(_DAY))).drop(_DAY)
 
 
 def join_sales_customers(
@@ -143,8 +148,9 @@ def stage_from_customer_side(
     (see :func:`enrich_customers`), which a long-running job can compute once."""
     sales = sales.select(*SALES_COLUMNS)
     joined = join_sales_customers(sales, customer_side, hot_key_rows=hot_key_rows)
-    parts = calendar_parts(parse_dmy("invoice_date"))
-    staged = joined.select(
+    dated = joined.withColumn(_DAY, parse_dmy("invoice_date"))
+    parts = calendar_parts(F.col(_DAY))
+    staged = dated.select(
         *[
             parts[c].alias(c) if c in parts else F.col("sales_amount").alias("total") if c == "total" else F.col(c)
             for c in STAGE_COLUMNS
