@@ -29,7 +29,11 @@ def spark() -> SparkSession:
     session = build_session(
         "local[4]",
         app_name="starmart-tests",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": checkpoints},
+        conf={
+            "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": checkpoints,
+            "spark.sql.warehouse.dir": checkpoints + "/warehouse",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(checkpoints)
