@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart import NOT_PROVIDED
 from starmart.operators import model, quality
@@ -238,4 +237,3 @@ QUARANTINE_BAD_SALES_LINES_SQL = f"""SELECT * FROM (
          WHEN {_BAD_NUMBER_SQL} THEN 'bad_number' END AS reason
   FROM vendas WHERE {header_sql('actual_delivery_date')}) WHERE reason IS NOT NULL"""
 
-__all__ = ["F"]

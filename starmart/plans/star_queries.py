@@ -4,9 +4,7 @@ invoice-level views.  Each function takes ``(spark, folder)``."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starmart import NOT_PROVIDED
 from starmart.operators import clean, members, model, ordering
 from starmart.operators.stage import build_stage, clean_inputs, filter_invoice
 from starmart.plans.sql_fragments import (
@@ -156,4 +154,3 @@ INVOICE_TOTALS_SQL = with_ctes(
 )
 INVOICE_LINES_SQL = with_ctes(STAGE_CTES, f"SELECT * FROM stage WHERE invoice_number = '{DEFAULT_INVOICE}'")
 
-__all__ = ["NOT_PROVIDED", "F"]

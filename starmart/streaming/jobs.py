@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart import NOT_PROVIDED
 from starmart.functions.dates import parse_dmy
 from starmart.functions.fill import filled_columns
 from starmart.functions.text import trim_ws
@@ -184,7 +183,6 @@ def read_per_file_table(spark: SparkSession, path: str, columns: list[str]) -> D
 
 __all__ = [
     "MONTHLY_PARTIAL_KEYS",
-    "NOT_PROVIDED",
     "StreamPaths",
     "clean_lines_as_stream",
     "clean_lines_stream",
