@@ -1,13 +1,14 @@
 """Join strategies that stay safe at scale.
 
-* Lookups (regions, divisions) are broadcast only after a bounded row count
-  proves them small; otherwise the join falls back to a shuffle join.
+* Lookups (regions, divisions) are never forced into a broadcast: Spark
+  broadcasts a side only when its estimated or measured size is under
+  ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
 * The sales -> customer join is salted for hot customers.  One customer may
   hold a large share of all sales lines; in a plain shuffle join every one of
   its lines would land in one task.  The heaviest keys are found by a cheap
-  partial-aggregated count; each gets as many salt buckets as it has rows per
-  ``rows_per_bucket`` (so a key holding a third of 100 TB gets enough buckets
-  to keep every task small), its lines are spread over those buckets by a
+  partial-aggregated count; each gets one salt bucket per ``min_rows`` of its
+  rows (so a key holding a third of 100 TB gets enough buckets to keep every
+  task small), its lines are spread over those buckets by a
   hash of the whole row (a retried task reproduces the same salt), and its
   few customer rows are replicated once per bucket.  Keys that are not hot
   keep salt 0 and join exactly as before, so the result never depends on
@@ -19,9 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_LOOKUP_MAX_ROWS = 100_000
-"""Largest lookup that is broadcast to every task."""
-
 DEFAULT_HOT_KEY_ROWS = 200_000
 """A join key with at least this many rows on the large side is spread over salt buckets."""
 
@@ -35,15 +33,6 @@ _SALT = "_salt"
 _BUCKETS = "_buckets"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_LOOKUP_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for a small
-    lookup and stops early for a large one, which then joins by shuffle."""
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
-
 def heaviest_keys(
     df: DataFrame,
     key: str,
@@ -92,10 +81,8 @@ def salted_join(large: DataFrame, small: DataFrame, key: str, hot_keys: DataFram
 
 __all__ = [
     "DEFAULT_HOT_KEY_ROWS",
-    "DEFAULT_LOOKUP_MAX_ROWS",
     "DEFAULT_MAX_HOT_KEYS",
     "MAX_SALT_BUCKETS",
-    "broadcast_if_small",
     "heaviest_keys",
     "salted_join",
 ]
