@@ -14,7 +14,6 @@ from starmart.functions.dates import dmy_sql
 from starmart.functions.numbers import decimal_sql, int_sql
 from starmart.functions.text import trim_sql
 from starmart.operators.clean import drop_header_rows
-from starmart.operators.model import Star
 from starmart.schemas import (
     EXTRACTS,
     HEADER_SENTINELS,
@@ -57,13 +56,19 @@ def duplicate_keys(df: DataFrame, relation: str, key: str) -> DataFrame:
 
 
 def check_unique_keys(
-    star: Star, customers: DataFrame, addresses: DataFrame, regions: DataFrame, divisions: DataFrame
+    dim_customer: DataFrame,
+    dim_locality: DataFrame,
+    dim_time: DataFrame,
+    customers: DataFrame,
+    addresses: DataFrame,
+    regions: DataFrame,
+    divisions: DataFrame,
 ) -> DataFrame:
     """Repeated keys in the dimensions (which must have none) and in the cleaned extracts."""
     checks = [
-        duplicate_keys(star.dim_customer, "DIM_CLIENTES", "PK_CUSTOMER"),
-        duplicate_keys(star.dim_locality, "DIM_LOCALIDADE", "PK_LOCALITY"),
-        duplicate_keys(star.dim_time, "DIM_TEMPO", "PK_TIME"),
+        duplicate_keys(dim_customer, "DIM_CLIENTES", "PK_CUSTOMER"),
+        duplicate_keys(dim_locality, "DIM_LOCALIDADE", "PK_LOCALITY"),
+        duplicate_keys(dim_time, "DIM_TEMPO", "PK_TIME"),
         duplicate_keys(customers, "clientes", "customerkey"),
         duplicate_keys(addresses, "endereco", "address_number"),
         duplicate_keys(regions, "regiao", "region_code"),

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart import NOT_PROVIDED
 from starmart.operators import model, quality
-from starmart.operators.clean import clean_addresses, clean_customers, clean_sales_lines
+from starmart.operators import members
+from starmart.operators.clean import (
+    clean_addresses,
+    clean_customers,
+    clean_divisions,
+    clean_regions,
+    clean_sales_lines,
+)
 from starmart.operators.members import sales_keys
 from starmart.operators.ordering import preview
 from starmart.operators.stage import build_stage, clean_inputs
@@ -35,10 +42,20 @@ def customers_without_sales_query(spark: SparkSession, folder: str) -> DataFrame
 
 
 def check_unique_keys_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Repeated keys in the dimensions and the cleaned extracts."""
-    clean = clean_inputs(read_extracts(spark, folder))
-    star = model.build_star(build_stage(clean))
-    return quality.check_unique_keys(star, clean.customers, clean.addresses, clean.regions, clean.divisions)
+    """Repeated keys in the dimensions and the cleaned extracts.  The
+    dimensions are built from the sales key columns only (see
+    :mod:`starmart.operators.members`); their rows equal those of the star."""
+    extracts = read_extracts(spark, folder)
+    vendas = read_table(spark, folder, "vendas", spread=False)
+    customers, addresses = clean_customers(extracts.clientes), clean_addresses(extracts.endereco)
+    regions, divisions = clean_regions(extracts.regiao), clean_divisions(extracts.divisao)
+    lookups = (customers, addresses, regions, divisions)
+    return quality.check_unique_keys(
+        members.customer_members(vendas, *lookups),
+        members.locality_members(vendas, *lookups),
+        members.time_members(vendas, customers),
+        *lookups,
+    )
 
 
 def check_amount_identities_query(spark: SparkSession, folder: str) -> DataFrame:
