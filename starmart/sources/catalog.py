@@ -23,11 +23,12 @@ def _quote(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def register_tables(spark: SparkSession, database: str, root: str) -> DataFrame:
+def register_tables(spark: SparkSession, database: str, root: str, count_rows: bool = True) -> DataFrame:
     """Create ``database`` and one external text table per extract over its raw
     folder, each skipping its header line and declaring every column as text.
     Existing objects are left as they are, so a rerun changes nothing.
-    Returns (table_name, column_count, row_count) per table."""
+    Returns (table_name, column_count, row_count) per table; ``count_rows``
+    false skips the full read that counting needs and leaves row_count NULL."""
     spark.sql(
         f"CREATE DATABASE IF NOT EXISTS `{database}` COMMENT 'Raw sales extracts' "
         f"LOCATION {_quote(root.rstrip('/') + '/catalog/' + database + '.db')}"
@@ -43,7 +44,7 @@ def register_tables(spark: SparkSession, database: str, root: str) -> DataFrame:
         # A re-landed folder holds new part files; drop the cached listing.
         spark.catalog.refreshTable(f"`{database}`.`{table}`")
         registered = spark.table(f"`{database}`.`{table}`")
-        rows.append((table, len(registered.columns), registered.count()))
+        rows.append((table, len(registered.columns), registered.count() if count_rows else None))
     return spark.createDataFrame(rows, "table_name string, column_count int, row_count bigint")
 
 
