@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.operators.model import Star
@@ -71,18 +72,43 @@ def read_gold(spark: SparkSession, root: str, name: str, single_file: bool = Fal
     return read_delimited(spark, gold_path(root, name, single_file), schema.names, schema)
 
 
+def compare_rows(name: str, expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """One row (output_name, rows_in_star, rows_read_back, rows_missing,
+    rows_extra) comparing two tables as multisets, NULLs equal to NULLs.
+
+    Both sides are tagged and grouped by every column once, so the four
+    figures come from one aggregation instead of two counts and two
+    set differences."""
+    cols = expected.columns
+    tagged = expected.select(*cols, F.lit(1).alias("_in_star")).unionByName(
+        actual.select(*cols, F.lit(0).alias("_in_star"))
+    )
+    per_row = tagged.groupBy(*cols).agg(
+        F.sum("_in_star").alias("_a"), F.sum(1 - F.col("_in_star")).alias("_b")
+    )
+    return per_row.agg(
+        F.sum("_a").alias("rows_in_star"),
+        F.sum("_b").alias("rows_read_back"),
+        F.sum(F.greatest(F.col("_a") - F.col("_b"), F.lit(0))).alias("rows_missing"),
+        F.sum(F.greatest(F.col("_b") - F.col("_a"), F.lit(0))).alias("rows_extra"),
+    ).select(
+        F.lit(name).alias("output_name"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows_in_star", "rows_read_back", "rows_missing", "rows_extra")],
+    )
+
+
 def gold_round_trip(star: Star, root: str, single_file: bool = False) -> DataFrame:
     """Per output: rows in the star, rows read back, and rows missing or extra
     on either side, counted with multiplicity."""
     spark = star.fact.sparkSession
-    rows = []
-    for name, df in star.outputs().items():
-        back = read_gold(spark, root, name, single_file)
-        back = back.select(*df.columns)
-        rows.append((name, df.count(), back.count(), df.exceptAll(back).count(), back.exceptAll(df).count()))
-    return spark.createDataFrame(
-        rows, "output_name string, rows_in_star bigint, rows_read_back bigint, rows_missing bigint, rows_extra bigint"
-    )
+    parts = [
+        compare_rows(name, df, read_gold(spark, root, name, single_file).select(*df.columns))
+        for name, df in star.outputs().items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
-__all__ = ["GOLD_SCHEMAS", "gold_path", "gold_round_trip", "publish_gold", "publish_output", "read_gold"]
+__all__ = ["compare_rows", "GOLD_SCHEMAS", "gold_path", "gold_round_trip", "publish_gold", "publish_output", "read_gold"]

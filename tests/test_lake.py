@@ -70,3 +70,12 @@ def test_refresh_twice_gives_the_same_outputs(spark, small_folder):
     star = build_star(build_stage(clean_inputs(read_extracts(spark, small_folder))))
     expected = {name: df.count() for name, df in star.outputs().items()}
     assert {r.output_name: r.rows_written for r in first} == expected
+
+
+def test_compare_rows_counts_multiplicity_and_nulls(spark):
+    from starmart.sources.gold import compare_rows
+
+    expected = spark.createDataFrame([("a", 1), ("a", 1), (None, 2), ("b", None)], "k string, v int")
+    actual = spark.createDataFrame([("a", 1), (None, 2), ("b", None), ("c", 3)], "k string, v int")
+    row = compare_rows("T", expected, actual).first()
+    assert (row.rows_in_star, row.rows_read_back, row.rows_missing, row.rows_extra) == (4, 4, 1, 1)
