@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
-
 
 def _star_edges(df: DataFrame, group_cols: list[str]) -> DataFrame:
     """Edges from every key of a group to the group's smallest key."""
@@ -40,30 +38,27 @@ def duplicate_links(customers: DataFrame, addresses: DataFrame) -> DataFrame:
     return both.distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) with label the smallest node of its component, for every
-    node on some edge.  Needs a checkpoint folder on the session."""
-    labels = edges.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed("src", "node")
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        # Smallest label among each node's neighbours, then one pointer jump.
-        neighbour = (
-            edges.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nl"), "dst")
-            .groupBy("src")
-            .agg(F.min("nl").alias("nl"))
-            .withColumnRenamed("src", "node")
-        )
-        propagated = labels.join(neighbour, "node").select("node", F.least("label", "nl").alias("label"))
-        jumped = (
-            propagated.alias("p")
-            .join(propagated.alias("q"), F.col("p.label") == F.col("q.node"), "left")
-            .select(F.col("p.node").alias("node"), F.least(F.col("p.label"), F.coalesce(F.col("q.label"), F.col("p.label"))).alias("label"))
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    node on some edge.  ``edges`` holds every link in both directions, as
+    (src, dst).  Needs a checkpoint folder on the session.
+
+    Each pass takes the smallest label among a node's neighbours and then
+    jumps to that label's own label, so chains shorten quickly; passes go on
+    until no label changes.  A node with very many links is counted down
+    map-side, and its label rows are one per node."""
+    edges = edges.select("src", "dst").checkpoint()
+    labels = edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("label"))
+    labels = labels.select("node", F.least("node", "label").alias("label")).checkpoint()
+    while True:
+        near = labels.select(F.col("node").alias("dst"), F.col("label").alias("near"))
+        nearest = edges.join(near, "dst").groupBy(F.col("src").alias("node")).agg(F.min("near").alias("near"))
+        spread = labels.join(nearest, "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
+        roots = spread.select(F.col("node").alias("label"), F.col("label").alias("root"))
+        jumped = spread.join(roots, "label").select("node", "old", F.least("label", "root").alias("label")).checkpoint()
+        labels = jumped.select("node", "label")
+        if jumped.filter(F.col("label") != F.col("old")).isEmpty():
             return labels
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
 
 
 def customer_duplicate_groups(customers: DataFrame, addresses: DataFrame) -> DataFrame:
