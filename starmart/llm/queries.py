@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, decontaminate, line_dedup, perplexity, quality_rules, simhash, token_store
+from starmart.llm import bpe, decontaminate, line_dedup, perplexity, quality_rules, recompression, simhash, suffix_dedup, token_store
 from starmart.sources.workspace import new_work_folder
 
 END_OF_DOCUMENT = 1
@@ -70,3 +70,15 @@ def byte_pair_tokens(spark: SparkSession, folder: str, tokenizers: str | None =
     """Digests of every document's byte-level BPE ids and of the text decoded from them."""
     ranks = tokenizer_path("byte_bpe_50k.tiktoken", tokenizers)
     return bpe.token_digests(bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text"), ranks), ranks)
+
+
+def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's bytes covered by strings found earlier, and a digest of the rest."""
+    cut = suffix_dedup.drop_repeated_bytes(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_word_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words covered by passages found elsewhere, and a digest of the rest."""
+    cut = recompression.drop_repeated_words(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
