@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHITESPACE_SQL = r"' \t\n\u000B\f\r'"
+WHITESPACE_SQL = r"' \t\n\u000B\u000C\r'"
 """SQL literal of the white-space characters trimmed from values: space, tab,
 line feed, vertical tab, form feed and carriage return."""
 
