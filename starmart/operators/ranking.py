@@ -14,9 +14,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.sources.workspace import new_work_folder
+
 _PART = "_range"
 
 
+def _dealt_by_range(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` with the number of its range in ``order``, written once and read
+    back.  Range boundaries are sampled, so two runs of the same plan may draw
+    them differently; every later step must see the same ones."""
+    ranged = df.repartitionByRange(*order).withColumn(_PART, F.spark_partition_id())
+    path = new_work_folder(df.sparkSession, "ranges")
+    ranged.write.parquet(path)
+    return df.sparkSession.read.schema(ranged.schema).parquet(path)
+
+
 def global_positions(
     df: DataFrame,
     order: Sequence[Column],
@@ -29,7 +41,7 @@ def global_positions(
     ``running_sum_of`` is given, the running sum of that column in the same
     order, and when ``grand_total`` is named, the sum over all rows.
     ``order`` must be a total order for positions to be repeatable."""
-    ranged = df.repartitionByRange(*order).withColumn(_PART, F.spark_partition_id())
+    ranged = _dealt_by_range(df, order)
     local = Window.partitionBy(_PART).orderBy(*order)
     whole_range = Window.partitionBy(_PART)
     cols = {"_local_pos": F.row_number().over(local), "_range_rows": F.count(F.lit(1)).over(whole_range)}
@@ -61,8 +73,6 @@ def global_positions(
     return out.withColumns(result).select(*df.columns, *result.keys())
 
 
-
-
 def rank_within_groups(df: DataFrame, groups: Sequence[str], value: str, rank: str = "rank") -> DataFrame:
     """``df`` with ``rank`` = 1 + the number of rows of the same group with a
     strictly larger ``value`` (ties share a rank, the next rank skips).
@@ -72,7 +82,7 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], value: str, rank: s
     each partition ranks locally and adds the row count of the same group in
     the partitions before it."""
     order = [*[F.col(g) for g in groups], F.col(value).desc()]
-    ranged = df.repartitionByRange(*order).withColumn(_PART, F.spark_partition_id())
+    ranged = _dealt_by_range(df, order)
     local = ranged.withColumn(
         "_local_rank", F.rank().over(Window.partitionBy(_PART, *groups).orderBy(F.col(value).desc()))
     )
