@@ -6,9 +6,9 @@
 * The sales -> customer join is salted for hot customers.  One customer may
   hold a large share of all sales lines; in a plain shuffle join every one of
   its lines would land in one task.  The heaviest keys are found by a cheap
-  partial-aggregated count; each gets one salt bucket per ``min_rows`` of its
-  rows (so a key holding a third of 100 TB gets enough buckets to keep every
-  task small), its lines are spread over those buckets by a
+  partial-aggregated count; each gets one salt bucket per even share of a
+  shuffle partition (so a key holding a third of 100 TB is spread over a third
+  of the tasks), its lines are spread over those buckets by a
   hash of the whole row (a retried task reproduces the same salt), and its
   few customer rows are replicated once per bucket.  Keys that are not hot
   keep salt 0 and join exactly as before, so the result never depends on
@@ -23,32 +23,24 @@ from pyspark.sql import functions as F
 DEFAULT_HOT_KEY_ROWS = 200_000
 """A join key with at least this many rows on the large side is spread over salt buckets."""
 
-DEFAULT_MAX_HOT_KEYS = 10_000
-"""At most this many heaviest keys are salted; every other key joins unsalted and exactly."""
-
-MAX_SALT_BUCKETS = 65_536
-"""Upper bound on the buckets of one key (its customer rows are replicated this often at most)."""
-
 _SALT = "_salt"
 _BUCKETS = "_buckets"
 
 
-def heaviest_keys(
-    df: DataFrame,
-    key: str,
-    min_rows: int = DEFAULT_HOT_KEY_ROWS,
-    max_keys: int = DEFAULT_MAX_HOT_KEYS,
-    max_buckets: int = MAX_SALT_BUCKETS,
-) -> DataFrame:
-    """Lazily: the up to ``max_keys`` values of ``key`` with the most rows, among
-    those with at least ``min_rows``, each with ``_buckets`` = its rows divided
-    by ``min_rows`` (rounded up, at most ``max_buckets``).  The count is
-    aggregated map-side first and the result is bounded by ``max_keys`` rows,
-    so it can be broadcast."""
+def heaviest_keys(df: DataFrame, key: str, min_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+    """Lazily: the values of ``key`` that hold at least ``min_rows`` rows and more
+    than one shuffle partition's even share of all rows, each with ``_buckets``,
+    its rows divided by that threshold (rounded up).
+
+    Fewer keys than shuffle partitions can hold more than an even share, so the
+    result can be broadcast whatever the data; every other key fits a task as it
+    is.  The count is aggregated map-side first."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.filter(F.col("_rows") >= min_rows).orderBy(F.desc("_rows"), key).limit(max_keys)
-    buckets = F.least(F.ceil(F.col("_rows") / F.lit(min_rows)), F.lit(max_buckets)).cast("int")
-    return hot.select(key, buckets.alias(_BUCKETS))
+    share = counts.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("_all")).scalar() / partitions
+    threshold = F.greatest(F.lit(float(min_rows)), share)
+    hot = counts.withColumn("_threshold", threshold).filter(F.col("_rows") >= F.col("_threshold"))
+    return hot.select(key, F.ceil(F.col("_rows") / F.col("_threshold")).cast("int").alias(_BUCKETS))
 
 
 def salted_join(large: DataFrame, small: DataFrame, key: str, hot_keys: DataFrame, how: str = "inner") -> DataFrame:
@@ -81,8 +73,6 @@ def salted_join(large: DataFrame, small: DataFrame, key: str, hot_keys: DataFram
 
 __all__ = [
     "DEFAULT_HOT_KEY_ROWS",
-    "DEFAULT_MAX_HOT_KEYS",
-    "MAX_SALT_BUCKETS",
     "heaviest_keys",
     "salted_join",
 ]

@@ -5,38 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 EXTRACT_NAMES = ("vendas", "clientes", "endereco", "regiao", "divisao")
-SPREAD_TABLES = ("vendas",)
-"""Tables whose per-row cleaning is heavy enough to spread a narrow scan for."""
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's default parallelism when the scan has
-    fewer partitions than that.
-
-    A Parquet file is split by row groups, so one large row group reads as a
-    single task and every per-row expression after it would run on one core.
-    When the input is already split into enough partitions (the normal case for
-    a large table) nothing is added; otherwise rows are hash-partitioned on
-    their whole content (deterministic on retry, with no sort, unlike a
-    round-robin repartition) before the cleaning expressions run.  The check
-    inspects the plan only and runs no job."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism, F.xxhash64(*[F.col(c) for c in df.columns]))
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool | None = None) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``.  Filters and projections applied later
-    reach the Parquet scan (pushed filters, pruned read schema).  ``spread``
-    (default: for the sales table) applies :func:`spread_narrow_scan`."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if spread if spread is not None else name in SPREAD_TABLES:
-        df = spread_narrow_scan(df)
-    return df
+    reach the Parquet scan (pushed filters, pruned read schema)."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 @dataclass(frozen=True)

@@ -41,6 +41,6 @@ def test_preview_returns_unchanged_raw_rows(spark, small_folder):
     from starmart.sources.tables import read_table
 
     rows = check_queries.preview_rows_query(spark, small_folder).collect()
-    raw = set(map(tuple, read_table(spark, small_folder, "vendas", spread=False).collect()))
+    raw = set(map(tuple, read_table(spark, small_folder, "vendas").collect()))
     assert len(rows) == 10
     assert all(tuple(r) in raw for r in rows)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import heaviest_keys, salted_join
@@ -14,11 +16,16 @@ from tests.conftest import assert_same_rows
 def test_hot_keys_get_buckets_by_size(spark, odd_folder):
     sales = clean_inputs(read_extracts(spark, odd_folder)).sales
     counts = {r.customerkey: r["count"] for r in sales.groupBy("customerkey").count().collect() if r.customerkey}
-    heaviest = max(counts, key=counts.get)
-    hot = {r.customerkey: r._buckets for r in heaviest_keys(sales, "customerkey", min_rows=100).collect()}
-    assert hot[heaviest] == -(-counts[heaviest] // 100)
-    assert all(counts[k] >= 100 for k in hot)
-    assert len(heaviest_keys(sales, "customerkey", min_rows=100, max_keys=2).collect()) == 2
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    threshold = max(10, sum(counts.values()) / partitions)
+    hot = {r.customerkey: r._buckets for r in heaviest_keys(sales, "customerkey", min_rows=10).collect()}
+    assert hot == {k: math.ceil(n / threshold) for k, n in counts.items() if n >= threshold}
+    assert len(hot) <= partitions
+
+
+def test_keys_above_an_even_share_are_hot(spark):
+    rows = spark.createDataFrame([("a",)] * 60 + [(str(i),) for i in range(40)], "k string")
+    assert [r.k for r in heaviest_keys(rows, "k", min_rows=10).collect()] == ["a"]
 
 
 def test_salted_stage_equals_plain_join(spark, odd_folder):
