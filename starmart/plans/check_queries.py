@@ -17,6 +17,7 @@ from starmart.operators.clean import (
 from starmart.operators.members import sales_keys
 from starmart.operators.ordering import preview
 from starmart.operators.stage import build_stage, clean_inputs
+from starmart.plans.star_job import materialize
 from starmart.plans.sql_fragments import (
     CLEAN_ADDRESSES_SQL,
     CLEAN_CUSTOMERS_SQL,
@@ -33,11 +34,12 @@ from starmart.plans.sql_fragments import (
 )
 from starmart.schemas import EXTRACTS, INTEGER_CODE_COLUMNS, MONEY_COLUMNS, SALES_COLUMNS, SALES_DATE_COLUMNS
 from starmart.sources.tables import read_extracts, read_table
+from starmart.sources.workspace import new_work_folder
 
 
 def customers_without_sales_query(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned customers that have no sales line (only the sales key column is read)."""
-    buyers = sales_keys(read_table(spark, folder, "vendas", spread=False), ["customerkey"])
+    buyers = sales_keys(read_table(spark, folder, "vendas"), ["customerkey"])
     return quality.customers_without_sales(clean_customers(read_table(spark, folder, "clientes")), buyers)
 
 
@@ -46,7 +48,7 @@ def check_unique_keys_query(spark: SparkSession, folder: str) -> DataFrame:
     dimensions are built from the sales key columns only (see
     :mod:`starmart.operators.members`); their rows equal those of the star."""
     extracts = read_extracts(spark, folder)
-    vendas = read_table(spark, folder, "vendas", spread=False)
+    vendas = read_table(spark, folder, "vendas")
     customers, addresses = clean_customers(extracts.clientes), clean_addresses(extracts.endereco)
     regions, divisions = clean_regions(extracts.regiao), clean_divisions(extracts.divisao)
     lookups = (customers, addresses, regions, divisions)
@@ -84,7 +86,7 @@ def orphan_sales_query(spark: SparkSession, folder: str) -> DataFrame:
 def customers_without_address_query(spark: SparkSession, folder: str) -> DataFrame:
     """Customers whose address is missing (only the sales key column is read)."""
     extracts = read_extracts(spark, folder)
-    buyers = sales_keys(read_table(spark, folder, "vendas", spread=False), ["customerkey"])
+    buyers = sales_keys(read_table(spark, folder, "vendas"), ["customerkey"])
     return quality.customers_without_address(
         clean_customers(extracts.clientes), clean_addresses(extracts.endereco), buyers
     )
@@ -109,14 +111,17 @@ def column_quality_profile_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_sales_lines_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw sales lines unfit for the star, with the first rule each breaks."""
-    _, quarantined = quality.split_sales_lines(read_table(spark, folder, "vendas"))
-    return quarantined
+    """Writes lines fit for the star to a clean table and the others, with the
+    first rule each breaks, to a quarantine table; returns the quarantine."""
+    accepted, quarantined = quality.split_sales_lines(read_table(spark, folder, "vendas"))
+    root = new_work_folder(spark, "checked-lines")
+    materialize(accepted, f"{root}/accepted")
+    return materialize(quarantined, f"{root}/quarantine")
 
 
 def preview_rows_query(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Ten raw sales rows, unchanged."""
-    return preview(read_table(spark, folder, "vendas", spread=False), n)
+    return preview(read_table(spark, folder, "vendas"), n)
 
 
 # --- DuckDB statements ------------------------------------------------------------------

@@ -18,7 +18,9 @@ from starmart.plans.sql_fragments import (
     STAGE_CTES,
     with_ctes,
 )
+from starmart.plans.star_job import build_star_from_tables, deliver_star
 from starmart.sources.tables import read_extracts, read_table
+from starmart.sources.workspace import new_work_folder
 
 DEFAULT_INVOICE = "100109"
 """Invoice inspected by the invoice views when no other is named."""
@@ -29,11 +31,6 @@ def stage_of(spark: SparkSession, folder: str) -> DataFrame:
     return build_stage(clean_inputs(read_extracts(spark, folder)))
 
 
-def star_of(spark: SparkSession, folder: str) -> model.Star:
-    """The star over the extracts of ``folder``, all four outputs from one stage."""
-    return model.build_star(stage_of(spark, folder))
-
-
 def clean_sales_lines_query(spark: SparkSession, folder: str) -> DataFrame:
     """Typed, de-duplicated sales lines."""
     return clean.clean_sales_lines(read_table(spark, folder, "vendas"))
@@ -67,7 +64,7 @@ def sales_stage_query(spark: SparkSession, folder: str) -> DataFrame:
 def _member_inputs(spark: SparkSession, folder: str):
     ex = read_extracts(spark, folder)
     return (
-        read_table(spark, folder, "vendas", spread=False),
+        read_table(spark, folder, "vendas"),
         clean.clean_customers(ex.clientes),
         clean.clean_addresses(ex.endereco),
         clean.clean_regions(ex.regiao),
@@ -97,8 +94,10 @@ def fact_sales_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_sales_star_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The star built in one run over one stage; returns its fact."""
-    return star_of(spark, folder).fact
+    """The whole star, its three dimensions and the fact, built over one written
+    stage and delivered as Parquet tables side by side; returns the fact."""
+    root = new_work_folder(spark, "star")
+    return deliver_star(build_star_from_tables(read_extracts(spark, folder).as_dict(), work_root=root), root).fact
 
 
 def sort_fact_query(spark: SparkSession, folder: str) -> DataFrame:

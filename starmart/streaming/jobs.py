@@ -156,6 +156,15 @@ def run_orphan_watch(raw: DataFrame, customer_keys: DataFrame, paths: StreamPath
     return _run(raw.writeStream.foreachBatch(write), paths.checkpoint)
 
 
+def read_orphan_watch(spark: SparkSession, path: str) -> DataFrame:
+    """The orphan lines of every extract file, summed over the batches it came in."""
+    return spark.read.parquet(path).groupBy("source_file").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.sum("orphan_lines").alias("orphan_lines"),
+        F.sum("orphan_amount").cast("decimal(34,8)").alias("orphan_amount"),
+    )
+
+
 def run_quarantine(raw: DataFrame, accepted: str, quarantine: str, checkpoint: str) -> StreamingQuery:
     """Judge every landing line on its own; failing lines with their reason go
     to the quarantine table, passing lines to the accepted table.  Both are
@@ -192,6 +201,7 @@ __all__ = [
     "monthly_region_sales_view",
     "orphan_watch_batch",
     "read_clean_lines_table",
+    "read_orphan_watch",
     "read_per_file_table",
     "read_sales_arrivals",
     "read_upsert_log",

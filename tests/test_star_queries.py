@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from starmart.plans import star_queries as q
+from starmart.plans.star_job import build_star_from_tables, deliver_star
+from starmart.sources.tables import read_extracts
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -34,3 +36,11 @@ def test_query_matches_sql_on_odd_rows(spark, odd_folder, query, sql):
 @pytest.mark.parametrize("query,sql", CASES[5:11], ids=[c[0].__name__ for c in CASES[5:11]])
 def test_query_matches_sql(spark, small_folder, query, sql):
     assert_same_rows(query(spark, small_folder), small_folder, sql)
+
+
+def test_whole_star_is_delivered_and_its_keys_resolve(spark, odd_folder, tmp_path):
+    star = deliver_star(build_star_from_tables(read_extracts(spark, odd_folder).as_dict(), str(tmp_path)), str(tmp_path))
+    for name, key in (("DIM_CLIENTES", "PK_CUSTOMER"), ("DIM_LOCALIDADE", "PK_LOCALITY"), ("DIM_TEMPO", "PK_TIME")):
+        members = spark.read.parquet(f"{tmp_path}/{name}")
+        assert members.count() == members.select(key).distinct().count() > 0
+        assert star.fact.join(members, key, "left_anti").isEmpty()
