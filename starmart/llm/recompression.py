@@ -4,14 +4,13 @@ A round first names runs (a word and its equal neighbour become one symbol)
 and then pairs (a symbol of the left half of the alphabet and a following one
 of the right half).  A name is a hash of what it stands for and a symbol's
 half is a bit of it, so all tasks name alike without exchanging a dictionary,
-and equal sequences get equal symbols except close to their ends.  Symbols
-that several sequences share reveal where long repeats can be; those are
-verified word by word over their full length."""
+and equal sequences get equal symbols except close to their ends.  Every
+window of words takes the symbol of smallest name in its interior as its high
+mark; windows that share a mark and the words around it reveal long repeats,
+which are verified over their full length."""
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -19,7 +18,6 @@ from starmart.llm.repeated_windows import WindowRule, cut_repeats
 from starmart.llm.window_hashes import RollingHash, scrambled
 
 MIN_WORDS = 35
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # How many words before and after a symbol's first word can change its name or place.
 BEFORE, AFTER = 5, 7
 NOT_A_START = np.uint64(2**64 - 1)
@@ -70,9 +68,10 @@ def drop_repeated_words(documents: DataFrame, key: str = "doc_id", text: str = "
         raise ValueError(f"min_words must be at least {BEFORE + AFTER + 8}")
 
     def cut(body: str, covered: np.ndarray) -> tuple:
-        words = WORD.findall(body)
-        kept = " ".join(w for w, c in zip(words, covered.tolist()) if not c) if covered.any() else " ".join(words)
-        return len(words), int(covered.sum()), kept
+        words = body.encode().split()
+        if removed := int(covered.sum()):
+            words = [word for word, gone in zip(words, covered.tolist()) if not gone]
+        return len(covered), removed, b" ".join(words).decode()
 
-    rule = WindowRule(min_words, BEFORE, min_words - BEFORE - AFTER, False, word_symbols, lambda words, _: named_symbols(words))
+    rule = WindowRule(min_words, BEFORE, min_words - BEFORE - AFTER, BEFORE, AFTER, False, word_symbols, lambda words, _: named_symbols(words))
     return cut_repeats(documents, rule, cut, "n_words long, n_removed long, kept string", key, text)

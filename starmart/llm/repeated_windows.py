@@ -44,16 +44,20 @@ Columns = dict[str, np.ndarray]
 class WindowRule:
     """How texts become tokens and which repeated windows count.
 
-    ``symbols`` gives one unsigned 64-bit number per token; ``digits`` the
-    values among which windows choose, looking at ``span`` positions from
-    ``lead`` on.  With ``keep_first`` the earliest of equal windows stays."""
+    ``symbols`` gives one unsigned 64-bit number per token; ``values`` those
+    among which windows choose, looking at ``span`` positions from ``lead`` on.
+    The first digit is a hash of ``before`` tokens before the chosen position and
+    ``after`` from it on, all inside the window.  With ``keep_first`` the
+    earliest of equal windows stays."""
 
     window: int
     lead: int
     span: int
+    before: int
+    after: int
     keep_first: bool
     symbols: Callable[[str], np.ndarray]
-    digits: Callable[[np.ndarray, RollingHash], np.ndarray]
+    values: Callable[[np.ndarray, RollingHash], np.ndarray]
 
 
 def _ddl(columns: dict[str, str], group: str) -> str:
@@ -92,14 +96,13 @@ def text_runs(text: str, document: int, rule: WindowRule) -> Columns | None:
     if count <= 0:
         return None
     hashes = RollingHash(symbols)
-    values = rule.digits(symbols, hashes)
-    owner = owners(values, count, rule.lead, rule.span)
+    owner = owners(rule.values(symbols, hashes), count, rule.lead, rule.span)
     first = np.flatnonzero(_changes(owner))
     last = np.append(first[1:], count) - 1
     whole = hashes.stretches(first, last + rule.window) ^ (last - first).astype(np.uint64)
-    size = len(first)
+    size, owner = len(first), owner[first]
     return {
-        "digit": values[owner[first]].view(np.int64),
+        "digit": hashes.stretches(owner - rule.before, owner + rule.after).view(np.int64),
         "whole": whole.view(np.int64),
         "document": np.full(size, document),
         "mark": np.full(size, zlib.crc32(text.encode()) - 2**31),

@@ -33,12 +33,12 @@ def drop_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str = "
     Other columns are not read; an empty table gives an empty result."""
     digit = min_bytes // 2
 
-    def digits(_: np.ndarray, hashes: RollingHash) -> np.ndarray:
+    def values(_: np.ndarray, hashes: RollingHash) -> np.ndarray:
         return hashes.windows(digit)
 
     def cut(body: str, covered: np.ndarray) -> tuple:
         spans = int(np.count_nonzero(covered[1:] & ~covered[:-1])) + int(covered[:1].sum())
         return len(covered), int(covered.sum()), spans, text_bytes(body)[~covered].tobytes()
 
-    rule = WindowRule(min_bytes, 0, min_bytes - digit + 1, True, lambda body: BYTE_SYMBOLS[text_bytes(body)], digits)
+    rule = WindowRule(min_bytes, 0, min_bytes - digit + 1, 0, digit, True, lambda body: BYTE_SYMBOLS[text_bytes(body)], values)
     return cut_repeats(documents, rule, cut, "n_bytes long, n_removed long, n_spans long, kept binary", key, text)
