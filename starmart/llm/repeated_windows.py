@@ -31,7 +31,7 @@ from starmart.llm.tables import text_chunks, written
 from starmart.llm.window_hashes import RollingHash, owners
 
 CHUNK_CHARS = 4_000_000
-GROUPS_PER_PARTITION = 4
+GROUPS_PER_PARTITION = 2
 NO_KEY = -(2**63)
 RUNS = {"digit": "bigint", "whole": "bigint", "document": "bigint", "mark": "int", "first": "int", "last": "int"}
 MARKS = {"document": "bigint", "mark": "int", "first": "int", "last": "int", "open": "boolean"}
