@@ -107,7 +107,7 @@ class WordEncoder:
         self.old: dict[str, bytes] = {}
 
     def encode(self, texts: list[str], end_id: int) -> list[bytes]:
-        words = [(t.lower() if t.isascii() and "<|" not in t else t).translate(BLANKS).split(" ") for t in texts]
+        words = [split_words(t.lower() if t.isascii() and "<|" not in t else t) for t in texts]
         if len(self.young) >= CACHED_WORDS:
             self.young, self.old = {}, self.young
         missing = []
@@ -122,7 +122,11 @@ class WordEncoder:
         return [b"".join(map(self.young.__getitem__, part)) + end for part in words]
 
 
-BLANKS = {code: " " for code in range(0x09, 0x0E)}
+def split_words(text: str) -> list[str]:
+    """The text cut at ASCII white space, with an empty word between two blanks."""
+    for blank in "\t\n\x0b\x0c\r":
+        text = text.replace(blank, " ")
+    return text.split(" ")
 
 
 @functools.cache
