@@ -79,10 +79,16 @@ def clean_sales_lines(vendas: DataFrame) -> DataFrame:
     return type_sales_lines(vendas).distinct()
 
 
+def type_customers(clientes: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
+    """Leaked headers dropped and every customer column typed, repeats kept;
+    ``keep`` names extra columns to carry along."""
+    rows = drop_header_rows(clientes, HEADER_SENTINELS["clientes"])
+    return rows.select(*_typed(CUSTOMER_COLUMNS, integers=("division", "region_code")), *keep)
+
+
 def clean_customers(clientes: DataFrame) -> DataFrame:
     """Typed, de-duplicated customer rows; a key with two differing versions keeps both."""
-    rows = drop_header_rows(clientes, HEADER_SENTINELS["clientes"])
-    return rows.select(*_typed(CUSTOMER_COLUMNS, integers=("division", "region_code"))).distinct()
+    return type_customers(clientes).distinct()
 
 
 def clean_addresses(endereco: DataFrame) -> DataFrame:
@@ -112,6 +118,7 @@ __all__ = [
     "clean_regions",
     "clean_sales_lines",
     "drop_header_rows",
+    "type_customers",
     "type_sales_lines",
     "typed_sales_columns",
 ]

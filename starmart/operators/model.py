@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import surrogate_key
-from starmart.schemas import CUSTOMER_ATTRIBUTES, LOCALITY_ATTRIBUTES, TIME_ATTRIBUTES
+from starmart.schemas import CUSTOMER_ATTRIBUTES, ITEM_ATTRIBUTES, LOCALITY_ATTRIBUTES, TIME_ATTRIBUTES
 
 DIMENSIONS = {
     "DIM_CLIENTES": ("PK_CUSTOMER", CUSTOMER_ATTRIBUTES),
@@ -60,12 +60,12 @@ FACT_GRAIN = [*CUSTOMER_ATTRIBUTES, *LOCALITY_ATTRIBUTES, *TIME_ATTRIBUTES, "inv
 its attributes, so this grain equals (PK_CUSTOMER, PK_LOCALITY, PK_TIME, invoice)."""
 
 
-def fact_by_attributes(stage: DataFrame) -> DataFrame:
+def fact_by_attributes(stage: DataFrame, grain: Sequence[str] = FACT_GRAIN) -> DataFrame:
     """The fact's rows and measures keyed by the dimension attributes instead of
     the dimension keys.  Reports that would join the fact back to its
     dimensions group this directly: same rows, no hashing and no joins.  The
     sum and count are combined map-side before the shuffle."""
-    return stage.groupBy(*FACT_GRAIN).agg(
+    return stage.groupBy(*grain).agg(
         F.count(F.lit(1)).alias("ORDER_QTY"),
         F.sum("total").alias("TOTAL_SALES_AMOUNT"),
         F.sum("sales_quantity").cast("bigint").alias("QTY_ITEM_SOLD"),
@@ -86,6 +86,26 @@ def fact_sales(stage: DataFrame, encoding: str = "framed") -> DataFrame:
     )
 
 
+def dim_item(stage: DataFrame) -> DataFrame:
+    """Each distinct item (code, description, class) that has a sale.  Lines sold
+    without a code stay apart by their description."""
+    return dimension(stage, "PK_ITEM", ITEM_ATTRIBUTES)
+
+
+def item_fact(stage: DataFrame) -> DataFrame:
+    """The invoice fact split by item: summed over ``PK_ITEM`` it equals
+    :func:`fact_sales`."""
+    grouped = fact_by_attributes(stage, [*ITEM_ATTRIBUTES, *FACT_GRAIN])
+    return grouped.select(
+        surrogate_key(ITEM_ATTRIBUTES).alias("PK_ITEM"),
+        *[surrogate_key(list(attrs)).alias(key) for key, attrs in DIMENSIONS.values()],
+        "invoice_number",
+        "ORDER_QTY",
+        "TOTAL_SALES_AMOUNT",
+        "QTY_ITEM_SOLD",
+    )
+
+
 @dataclass(frozen=True)
 class Star:
     """The four outputs of the sales star."""
@@ -122,9 +142,11 @@ __all__ = [
     "Star",
     "build_star",
     "dim_customer",
+    "dim_item",
     "dim_locality",
     "dim_time",
     "dimension",
     "fact_sales",
+    "item_fact",
     "with_dimension_keys",
 ]

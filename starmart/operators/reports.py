@@ -4,12 +4,14 @@ map-side; distinct counts are planned by Spark as a two-level aggregation."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart import NOT_PROVIDED
 from starmart.functions.dates import parse_dmy
-from starmart.operators.model import Star
+from starmart.operators.model import DIMENSIONS, Star
 
 
 def _lines() -> Column:
@@ -24,36 +26,31 @@ def _ratio(num: str, den: str) -> Column:
     return F.when(F.col(den) != 0, F.col(num).cast("double") / F.col(den).cast("double"))
 
 
-def fact_with_dimensions(star: Star, customer: bool = False, locality: bool = False, time: bool = False) -> DataFrame:
-    """The fact joined to the dimensions a report needs.  Dimension keys are
-    unique, so the joins never multiply fact rows."""
-    out = star.fact
-    if customer:
-        out = out.join(star.dim_customer, "PK_CUSTOMER")
-    if locality:
-        out = out.join(star.dim_locality, "PK_LOCALITY")
-    if time:
-        out = out.join(star.dim_time, "PK_TIME")
-    return out
+def dimensions_of(by: Sequence[str]) -> list[str]:
+    """Keys of the dimensions that hold the attributes ``by``.  An empty list, a
+    repeated name or one that no dimension has is an error."""
+    owner = {name: key for key, attributes in DIMENSIONS.values() for name in attributes}
+    unknown = [name for name in by if name not in owner]
+    if unknown or not by or len(set(by)) < len(by):
+        raise ValueError(f"choose different attributes out of {sorted(owner)}, not {list(by)}")
+    return sorted({owner[name] for name in by})
 
 
-def sales_report(star: Star, by: list[str], customer=False, locality=False, time=False) -> DataFrame:
-    """Fact measures summed by any dimension attributes, with the invoice count."""
-    return (
-        fact_with_dimensions(star, customer, locality, time)
-        .groupBy(*by)
-        .agg(
-            F.count(F.lit(1)).alias("invoices"),
-            F.sum("ORDER_QTY").cast("bigint").alias("ORDER_QTY"),
-            F.sum("TOTAL_SALES_AMOUNT").cast("decimal(34,8)").alias("TOTAL_SALES_AMOUNT"),
-            F.sum("QTY_ITEM_SOLD").cast("bigint").alias("QTY_ITEM_SOLD"),
-        )
-    )
+def sales_report(star: Star, by: Sequence[str]) -> DataFrame:
+    """Fact measures summed by any attributes of the three dimensions, for a star
+    that is already built: only the dimensions that ``by`` needs are joined, and
+    their keys are unique, so no fact row is multiplied."""
+    members = {"PK_CUSTOMER": star.dim_customer, "PK_LOCALITY": star.dim_locality, "PK_TIME": star.dim_time}
+    rows = star.fact
+    for key in dimensions_of(by):
+        rows = rows.join(members[key], key)
+    return report_by_attributes(rows, by)
 
 
-def report_by_attributes(fact_rows: DataFrame, by: list[str]) -> DataFrame:
-    """Fact measures summed by dimension attributes, from the fact keyed by
+def report_by_attributes(fact_rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Fact measures summed by any dimension attributes, from the fact keyed by
     attributes (see :func:`starmart.operators.model.fact_by_attributes`)."""
+    dimensions_of(by)
     return fact_rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("invoices"),
         F.sum("ORDER_QTY").cast("bigint").alias("ORDER_QTY"),
@@ -232,7 +229,7 @@ __all__ = [
     "adhoc_charges_by_month",
     "delivery_delay_by_region",
     "discount_depth_by_class",
-    "fact_with_dimensions",
+    "dimensions_of",
     "invoice_size_distribution",
     "item_class_margin",
     "monthly_sales_by_region",

@@ -147,7 +147,11 @@ def stage_from_customer_side(
     """The filled stage from cleaned sales lines and an enriched customer side
     (see :func:`enrich_customers`), which a long-running job can compute once."""
     sales = sales.select(*SALES_COLUMNS)
-    joined = join_sales_customers(sales, customer_side, hot_key_rows=hot_key_rows)
+    return stage_rows(join_sales_customers(sales, customer_side, hot_key_rows=hot_key_rows))
+
+
+def stage_rows(joined: DataFrame) -> DataFrame:
+    """Sales lines joined to their customer side, with calendar parts, as filled stage rows."""
     dated = joined.withColumn(_DAY, parse_dmy("invoice_date"))
     parts = calendar_parts(F.col(_DAY))
     staged = dated.select(
@@ -185,4 +189,5 @@ __all__ = [
     "join_sales_customers",
     "sales_stage",
     "stage_from_customer_side",
+    "stage_rows",
 ]

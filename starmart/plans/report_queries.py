@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import NOT_PROVIDED
@@ -22,6 +24,13 @@ def _fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     return model.fact_by_attributes(stage_of(spark, folder))
 
 
+def sales_report_by_attributes_query(
+    spark: SparkSession, folder: str, by: Sequence[str] = ("country", "business_family", "year", "quarter")
+) -> DataFrame:
+    """Fact measures summed by any chosen attributes of the three dimensions."""
+    return reports.report_by_attributes(model.fact_by_attributes(stage_of(spark, folder)), by)
+
+
 def sales_report_by_region_year_query(spark: SparkSession, folder: str) -> DataFrame:
     """Fact measures per region name and year."""
     return reports.sales_report_by_region_year(_fact_rows(spark, folder))
@@ -372,3 +381,11 @@ SELECT f.source_file, min(landed_at) AS landed_at, count(*) AS rows, count(*) FI
   count(DISTINCT CASE WHEN NOT is_header THEN {trim_sql('invoice_number')} END) AS invoices,
   CAST(coalesce(sum(CASE WHEN NOT is_header THEN coalesce({decimal_sql('sales_amount')}, 0) END), 0) AS DECIMAL(34,8)) AS amount
 FROM flagged f LEFT JOIN copies c USING (source_file) GROUP BY f.source_file"""
+
+SALES_REPORT_BY_ATTRIBUTES_SQL = with_ctes(
+    FACT_CTES,
+    """SELECT country, business_family, year, quarter, count(*) AS invoices, CAST(sum(ORDER_QTY) AS BIGINT) AS ORDER_QTY,
+  CAST(sum(TOTAL_SALES_AMOUNT) AS DECIMAL(34,8)) AS TOTAL_SALES_AMOUNT, CAST(sum(QTY_ITEM_SOLD) AS BIGINT) AS QTY_ITEM_SOLD
+FROM fact JOIN dim_customer USING (PK_CUSTOMER) JOIN dim_locality USING (PK_LOCALITY) JOIN dim_time USING (PK_TIME)
+GROUP BY country, business_family, year, quarter""",
+)

@@ -112,10 +112,14 @@ def _stage_select() -> str:
     return ", ".join(cols)
 
 
-# The filled stage as a chain of CTEs ending in the relation "stage".
-STAGE_CTES = f"""
-clean_sales AS ({CLEAN_SALES_SQL}),
-clean_customers AS ({CLEAN_CUSTOMERS_SQL}),
+def stage_ctes(sales: str, customers: str, match: str = "s.customerkey = c.customerkey", carried: str = "") -> str:
+    """The filled stage as a chain of CTEs ending in the relation "stage", from
+    statements of the sales and customer rows; ``carried`` names one more column
+    of the sales rows to keep."""
+    kept = f", s.{carried}" if carried else ""
+    return f"""
+clean_sales AS ({sales}),
+clean_customers AS ({customers}),
 clean_addresses AS ({CLEAN_ADDRESSES_SQL}),
 clean_regions AS ({CLEAN_REGIONS_SQL}),
 clean_divisions AS ({CLEAN_DIVISIONS_SQL}),
@@ -128,9 +132,9 @@ joined AS (
          c.address_number, a.customer_address_1, a.customer_address_2, a.customer_address_3,
          a.customer_address_4, a.zip_code, a.city, a.state, a.country,
          r.region_code, r.region_name, d.division, d.division_name,
-         {date_sql('s.invoice_date')} AS invoice_day
+         {date_sql('s.invoice_date')} AS invoice_day{kept}
   FROM clean_sales s
-  JOIN clean_customers c ON s.customerkey = c.customerkey
+  JOIN clean_customers c ON {match}
   LEFT JOIN clean_addresses a ON c.address_number = a.address_number
   LEFT JOIN clean_regions r ON c.region_code = r.region_code
   LEFT JOIN clean_divisions d ON c.division = d.division
@@ -141,11 +145,14 @@ calendar AS (
          CAST(quarter(invoice_day) AS INTEGER) AS quarter
   FROM joined
 ),
-stage AS (SELECT {_stage_select()} FROM calendar)
+stage AS (SELECT {_stage_select()}{", " + carried if carried else ""} FROM calendar)
 """
 
-# Stage plus the three dimension keys per row, as the relation "keyed".
-KEYED_CTES = STAGE_CTES + f""",
+
+STAGE_CTES = stage_ctes(CLEAN_SALES_SQL, CLEAN_CUSTOMERS_SQL)
+
+# The three dimension keys per stage row, as the relation "keyed".
+_KEYED = f""",
 keyed AS (
   SELECT *, {framed_key_sql(CUSTOMER_ATTRIBUTES)} AS PK_CUSTOMER,
          {framed_key_sql(LOCALITY_ATTRIBUTES)} AS PK_LOCALITY,
@@ -154,6 +161,27 @@ keyed AS (
 )
 """
 
+KEYED_CTES = STAGE_CTES + _KEYED
+
+# Customer rows of all extracts, with the day each landed.
+HISTORIC_CUSTOMERS_SQL = CLEAN_CUSTOMERS_SQL.replace(
+    " FROM clientes ", ", CAST(landed_at AS DATE) AS extract_day FROM clientes_historico "
+) + f" AND {trim_sql('customerkey')} IS NOT NULL"
+
+
+def as_of_ctes(lines: str) -> str:
+    """The relation "keyed" with one row per sales line of the statement
+    ``lines``, under its customer as of the invoice day."""
+    numbered = f"""WITH lines AS (SELECT *, row_number() OVER () AS line_id FROM ({lines})),
+  held AS (SELECT DISTINCT customerkey, extract_day FROM ({HISTORIC_CUSTOMERS_SQL}))
+  SELECT l.*, (SELECT coalesce(max(extract_day) FILTER (WHERE extract_day <= {date_sql('l.invoice_date')}), min(extract_day))
+    FROM held h WHERE h.customerkey = l.customerkey) AS extract_day FROM lines l"""
+    match = "s.customerkey = c.customerkey AND s.extract_day = c.extract_day"
+    every = stage_ctes(numbered, HISTORIC_CUSTOMERS_SQL, match, "line_id") + _KEYED.replace("keyed AS", "every_match AS")
+    first = "row_number() OVER (PARTITION BY line_id ORDER BY PK_CUSTOMER, PK_LOCALITY) = 1"
+    return every + f", keyed AS (SELECT * FROM every_match QUALIFY {first})"
+
+
 # The invoice fact, as the relation "fact".
 FACT_CTES = KEYED_CTES + """,
 fact AS (

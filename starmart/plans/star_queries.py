@@ -3,8 +3,12 @@ invoice-level views.  Each function takes ``(spark, folder)``."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.functions.fill import fill_text
 from starmart.operators import clean, members, model, ordering
 from starmart.operators.stage import build_stage, clean_inputs, filter_invoice
 from starmart.plans.sql_fragments import (
@@ -31,6 +35,13 @@ def stage_of(spark: SparkSession, folder: str) -> DataFrame:
     return build_stage(clean_inputs(read_extracts(spark, folder)))
 
 
+def stage_of_invoice(spark: SparkSession, folder: str, invoice: str) -> DataFrame:
+    """The stage of one invoice, its lines picked before they are de-duplicated and joined."""
+    clean = clean_inputs(read_extracts(spark, folder))
+    lines = clean.sales.filter(fill_text("invoice_number") == F.lit(str(invoice)))
+    return build_stage(replace(clean, sales=lines))
+
+
 def clean_sales_lines_query(spark: SparkSession, folder: str) -> DataFrame:
     """Typed, de-duplicated sales lines."""
     return clean.clean_sales_lines(read_table(spark, folder, "vendas"))
@@ -114,12 +125,12 @@ def invoice_totals_query(
     spark: SparkSession, folder: str, invoice: str = DEFAULT_INVOICE, by_time: bool = True
 ) -> DataFrame:
     """Measures of one invoice, per invoice date key."""
-    return ordering.invoice_totals(stage_of(spark, folder), invoice, by_time)
+    return ordering.invoice_totals(stage_of_invoice(spark, folder, invoice), invoice, by_time)
 
 
 def invoice_lines_query(spark: SparkSession, folder: str, invoice: str = DEFAULT_INVOICE) -> DataFrame:
     """All stage lines of one invoice."""
-    return filter_invoice(stage_of(spark, folder), invoice)
+    return filter_invoice(stage_of_invoice(spark, folder, invoice), invoice)
 
 
 # --- DuckDB statements of the same results -------------------------------------------

@@ -65,6 +65,7 @@ LOCALITY_ATTRIBUTES = [
     "address_number", "customer_address_1", "customer_address_2", "customer_address_3", "customer_address_4",
     "zip_code", "city", "state", "country", "region_code", "region_name", "division", "division_name",
 ]
+ITEM_ATTRIBUTES = ["item_number", "item", "item_class"]
 TIME_ATTRIBUTES = ["invoice_date", "day_num", "month_num", "year", "week_of_year", "quarter"]
 FACT_COLUMNS = [
     "PK_CUSTOMER", "PK_LOCALITY", "PK_TIME", "invoice_number", "ORDER_QTY", "TOTAL_SALES_AMOUNT", "QTY_ITEM_SOLD",

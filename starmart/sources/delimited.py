@@ -44,10 +44,14 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def read_delimited(spark: SparkSession, path: str, columns: Sequence[str], schema: StructType | None = None) -> DataFrame:
+def read_delimited(
+    spark: SparkSession, path: str, columns: Sequence[str], schema: StructType | None = None, multi_line: bool = False
+) -> DataFrame:
     """Scan a folder of ';' text with one header line per file, binding
-    columns by position to ``columns`` (all text unless ``schema`` is given)."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema or text_schema(columns)).csv(path)
+    columns by position to ``columns`` (all text unless ``schema`` is given).
+    With ``multi_line`` quoted values may hold line breaks; a file is then read
+    by one task, so it suits output written in parts."""
+    return spark.read.options(**CSV_OPTIONS, multiLine=multi_line).schema(schema or text_schema(columns)).csv(path)
 
 
 def plain_text_decimals(df: DataFrame) -> DataFrame:
@@ -60,17 +64,19 @@ def plain_text_decimals(df: DataFrame) -> DataFrame:
     )
 
 
-def write_delimited(df: DataFrame, path: str, single_partition: bool = False) -> int:
+def write_delimited(df: DataFrame, path: str, single_partition: bool = False, split_by: Sequence[str] = ()) -> int:
     """Overwrite ``path`` with ';' text plus a header line and return the data
     lines written, counted while writing (an observed metric, not a second
     pass).  Output is written in parallel, one part per partition, unless
     ``single_partition`` asks for one part (which funnels the whole table
-    through one task)."""
+    through one task).  ``split_by`` names columns whose values become folders."""
     observation = Observation()
     out = plain_text_decimals(df).observe(observation, F.count(F.lit(1)).alias("rows"))
     if single_partition:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    # Static: folders of values that are gone are replaced too, whatever the session's setting.
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").options(**CSV_OPTIONS)
+    writer.partitionBy(*split_by).csv(path)
     return int(observation.get["rows"])
 
 

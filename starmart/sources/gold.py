@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart.operators.model import Star
 from starmart.sources.delimited import read_delimited, write_delimited
@@ -52,7 +52,8 @@ def publish_output(df: DataFrame, root: str, name: str, single_file: bool = Fals
     """Write one output; returns the data lines written."""
     spark = df.sparkSession
     if single_file:
-        staging = f"{root.rstrip('/')}/gold/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        # One staging folder per output: a rerun overwrites what a stopped run left there.
+        staging = f"{root.rstrip('/')}/gold/_staging/{name}"
         rows = write_delimited(df, staging, single_partition=True)
         _replace_with_single_part(spark, staging, gold_path(root, name, True))
         return rows
@@ -66,10 +67,37 @@ def publish_gold(star: Star, root: str, single_file: bool = False) -> DataFrame:
     return star.fact.sparkSession.createDataFrame(rows, "output_name string, rows_written bigint")
 
 
+def publish_gold_by_year(star: Star, root: str) -> DataFrame:
+    """Write the four outputs under ``<root>/gold``, the fact and the time
+    dimension in one folder per invoice year, so a report reads only the years
+    it shows.  One row per output and year (NULL for an output written whole)
+    with the data lines written."""
+    spark = star.fact.sparkSession
+    outputs = star.outputs()
+    outputs["FT_VENDAS"] = star.fact.join(star.dim_time.select("PK_TIME", "year"), "PK_TIME").select(*star.fact.columns, "year")
+    parts = []
+    for name, df in outputs.items():
+        by_year = "year" in df.columns
+        rows = write_delimited(df, gold_path(root, name), split_by=["year"] if by_year else [])
+        if by_year:
+            years = read_gold_by_year(spark, root, name).groupBy("year").agg(F.count(F.lit(1)).alias("rows_written"))
+            parts.append(years.select(F.lit(name).alias("output_name"), "year", "rows_written"))
+        else:
+            parts.append(spark.createDataFrame([(name, None, rows)], "output_name string, year string, rows_written bigint"))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def read_gold_by_year(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One output of :func:`publish_gold_by_year`; its year comes from the folder names."""
+    fields = [f for f in StructType.fromDDL(GOLD_SCHEMAS[name]) if f.name != "year"]
+    schema = StructType([*fields, StructField("year", StringType())])
+    return read_delimited(spark, gold_path(root, name), schema.names, schema, multi_line=True)
+
+
 def read_gold(spark: SparkSession, root: str, name: str, single_file: bool = False) -> DataFrame:
     """One published output read back with its typed schema."""
     schema = StructType.fromDDL(GOLD_SCHEMAS[name])
-    return read_delimited(spark, gold_path(root, name, single_file), schema.names, schema)
+    return read_delimited(spark, gold_path(root, name, single_file), schema.names, schema, multi_line=True)
 
 
 def compare_rows(name: str, expected: DataFrame, actual: DataFrame) -> DataFrame:
@@ -111,4 +139,4 @@ def gold_round_trip(star: Star, root: str, single_file: bool = False) -> DataFra
     return out
 
 
-__all__ = ["compare_rows", "GOLD_SCHEMAS", "gold_path", "gold_round_trip", "publish_gold", "publish_output", "read_gold"]
+__all__ = ["compare_rows", "GOLD_SCHEMAS", "gold_path", "gold_round_trip", "publish_gold", "publish_gold_by_year", "publish_output", "read_gold", "read_gold_by_year"]

@@ -104,10 +104,10 @@ def same_rows(got_rows, want_rows) -> bool:
     return True
 
 
-def assert_same_rows(df, folder: str, sql: str) -> None:
+def assert_same_rows(df, folder: str, sql: str, tables=EXTRACT_TABLES) -> None:
     """The Spark result and the DuckDB statement hold the same rows, with
     multiplicity, under the same column names."""
-    expected, columns = duckdb_rows(folder, sql)
+    expected, columns = duckdb_rows(folder, sql, tables)
     assert df.columns == columns
     got = df.collect()
     if not same_rows(got, expected):
