@@ -174,7 +174,8 @@ def judge_fluency(documents: DataFrame, trusted: DataFrame, key: str = "doc_id",
     without any trusted document nothing can be judged and the rest is kept.
     Other columns are not read, so they cannot clash."""
     keys = trusted.select(F.col(key)).distinct()
-    model = fit_model(documents.select(key, text).join(keys, key, "left_semi"), text)
+    # The keys grow with the corpus, so both sides are shuffled at every size.
+    model = fit_model(documents.select(key, text).join(keys.hint("merge"), key, "left_semi"), text)
     scored = written(log_likelihoods(documents, model, key, text, language), "log-likelihoods")
     judged = scored.filter("n_chars > 0").join(keys.withColumnRenamed(key, "key"), "key", "left_semi")
     # A short text says little: it counts as if so many average characters followed it.
