@@ -68,3 +68,19 @@ def test_copied_and_edited_items_are_found(spark):
     assert found.keys() == {(1, 2), (2, 3)}
     assert found[1, 2] > 0.9 > found[2, 3]
     assert benchmark_matches(documents, benchmark.limit(0)).isEmpty()
+
+
+def test_copies_with_many_words_replaced_are_found(spark):
+    # Items and their damaged copies are made up for the test.
+    long, short, third = prose(700, 36), prose(701, 10), prose(702, 36)
+
+    def replaced(text, places):
+        return " ".join(f"new{i}" if i in places else w for i, w in enumerate(text.split()))
+
+    rows = [(1, replaced(long, range(4, 36, 5))), (2, replaced(short, (3, 7))), (3, replaced(third, range(2, 36, 3))), (4, long + " " + short + " " + third)]
+    rows = [(i, f"{prose(10 + i)} {text} {prose(20 + i)}") for i, text in rows] + [(5, prose(30))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, long), (2, short), (3, third)], "item_id int, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in benchmark_matches(documents, benchmark).collect()}
+    assert found.keys() == {(1, 1), (2, 2), (3, 3), (4, 1), (4, 2), (4, 3)}
+    assert all((score == 1) == (doc == 4) for (doc, _), score in found.items())
