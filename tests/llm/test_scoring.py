@@ -9,7 +9,7 @@ import re
 from pyspark.sql import functions as F
 
 from starmart.llm.decontaminate import benchmark_matches
-from starmart.llm.perplexity import fit_model, judge_fluency
+from starmart.llm.perplexity import fit_model, judge_fluency, log_perplexities
 from starmart.llm.quality_rules import judge_quality, text_signals
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -59,6 +59,22 @@ def test_unlike_texts_are_rejected_on_held_out_rows(spark):
     assert nothing.isEmpty()
 
 
+def test_a_few_foreign_words_in_long_prose_are_rejected(spark):
+    # Prose and the foreign word are made up for the test.
+    rows = [(i, prose(i, 600), "xx") for i in range(200)] + [(1000 + i, f"{prose(300 + i, 300)} zwyxq {prose(400 + i, 300)}", "xx") for i in range(10)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.kept for r in judge_fluency(documents, spark.range(0, 200, 2).toDF("doc_id")).collect()}
+    assert not any(kept[1000 + i] for i in range(10))
+    assert sum(kept[i] for i in range(1, 200, 2)) >= 95
+
+
+def test_shards_do_not_change_scores(spark):
+    documents = spark.createDataFrame([(i, prose(i, 20 * i), "xx") for i in range(12)] + [(50, None, None)], "doc_id long, text string, lang string")
+    model = fit_model(documents.filter("doc_id < 6"))
+    one, many = (sorted(log_perplexities(documents, model, "doc_id", "text", "lang", n).collect()) for n in (10**6, model.count() // 2))
+    assert one == many and len(one) == 13
+
+
 def test_copied_and_edited_items_are_found(spark):
     items = [(i, prose(500 + i, 36)) for i in range(20)] + [(90, None), (91, "two words")]
     edited = " ".join(w for i, w in enumerate(items[3][1].split()) if i % 9)
