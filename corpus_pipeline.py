@@ -34,9 +34,13 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document of smallest id in each group of near copies."""
-    groups = simhash.near_duplicates(docs)
-    return without(docs, groups.filter(F.col("doc_id") != F.col("component_id"))).dropDuplicates(["doc_id"])
+    """Keeps one document of each group of near copies: that of smallest id,
+    or by text hash if several share it or none has one.  Other documents
+    stay, also if they share an id."""
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    marked = docs.withColumn("_row", row)
+    copies = simhash.near_duplicates(marked, "_row").filter(F.col("_row") != F.col("component_id"))
+    return marked.join(copies.select("_row").distinct(), "_row", "left_anti").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

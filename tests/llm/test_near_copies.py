@@ -10,6 +10,7 @@ import re
 import pytest
 import xxhash
 
+import corpus_pipeline
 from starmart.llm.line_dedup import drop_shared_lines
 from starmart.llm.recompression import drop_repeated_words
 from starmart.llm.simhash import near_duplicates
@@ -103,3 +104,12 @@ def test_repeated_words_keep_no_copy(spark, passages):
 @pytest.mark.parametrize("operator", [near_duplicates, drop_shared_lines, drop_repeated_bytes, drop_repeated_words])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_different_texts_with_the_same_or_no_id_stay(spark):
+    # Texts are made up for the test.
+    random.seed(5)
+    texts = [" ".join("".join(random.choices("abcdefgh", k=5)) for _ in range(80)) for _ in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (8, texts[2]), (None, texts[3]), (9, texts[4])]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert collections.Counter(map(tuple, kept.collect())) == collections.Counter([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[4])])
