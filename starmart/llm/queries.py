@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, decontaminate, line_dedup, perplexity, quality_rules, recompression, simhash, suffix_dedup, token_store
+from starmart.llm import (
+    bpe,
+    decontaminate,
+    language_id,
+    line_dedup,
+    perplexity,
+    phrases,
+    quality_rules,
+    recompression,
+    simhash,
+    suffix_dedup,
+    token_alignment,
+    token_store,
+)
 from starmart.sources.workspace import new_work_folder
 
 END_OF_DOCUMENT = 1
@@ -82,3 +95,21 @@ def repeated_word_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's words covered by passages found elsewhere, and a digest of the rest."""
     cut = recompression.drop_repeated_words(read_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def linked_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How every document's tokens in two vocabularies line up."""
+    files = (tokenizer_path(name, tokenizers) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.token_links(read_table(spark, folder, "documents"), *files)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from two thirds of them and held out on the rest."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    found = language_id.identify_languages(read_table(spark, folder, "documents"), learn=~held_out)
+    return found.withColumn("held_out", held_out).select("doc_id", "held_out", "lang_pred", "score", "foreign")
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language whose words belong together."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
