@@ -249,6 +249,33 @@ def decode(encoded: DataFrame, rank_file: str, ids: str = "token_ids", data: str
     return kept.mapInArrow(run, schema)
 
 
+def encode_checked(documents: DataFrame, rank_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+    """``documents`` with ``text`` replaced by ``ids`` (see :func:`encode`),
+    ``n_tokens`` and ``decodes``, whether the ids give back the text's bytes.
+
+    Encoding and decoding share one Python step that returns no text, so a task
+    holds one worker and each text travels once.  Columns already named like the
+    new ones are replaced."""
+    kept = documents.drop(ids, "n_tokens", "decodes")
+    others = [c for c in kept.columns if c != text]
+    found = {ids: F.lit(b""), "n_tokens": F.lit(0).cast("long"), "decodes": F.lit(True)}
+    schema = kept.select(*others, *(value.alias(name) for name, value in found.items())).schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = piece_encoder(rank_file)
+        tokens = sorted(encoder.ranks, key=encoder.ranks.get)
+        for batch, texts in text_chunks(batches, text):
+            encoded = encode_texts(texts, encoder)
+            columns = {
+                ids: pa.array(encoded, pa.binary()),
+                "n_tokens": pa.array([len(x) // 4 for x in encoded], pa.int64()),
+                "decodes": pa.array([decode_ids(x, tokens) == t.encode() for x, t in zip(encoded, texts)], pa.bool_()),
+            }
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), *columns.values()], names=[*others, *columns])
+
+    return kept.select(*others, text).mapInArrow(run, schema)
+
+
 def token_digests(encoded: DataFrame, rank_file: str, key: str = "doc_id", ids: str = "token_ids") -> DataFrame:
     """Per row the number of ids and SHA-256 digests of the ids and of the
     bytes decoded from them, to compare two encodings without moving them."""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import written
+from starmart.llm.tables import free_name, written
 
 BLANKS = " \t\n\x0b\x0c\r"
 MIN_CHARS = 40
@@ -78,13 +78,14 @@ def drop_shared_lines(documents: DataFrame, key: str = "doc_id", text: str = "te
     A null or empty text is one empty line and becomes ''.  Repeated rows lose
     the same lines.  Other columns stay; columns already named like the two
     counts are replaced."""
-    bitmaps = shared_lines(documents, key, text, **limits).select(F.col(key).alias("_key"), F.col("text_hash").alias("_hash"), F.col("dropped").alias("_dropped"))
-    joined = documents.join(bitmaps, F.col(key).eqNullSafe(F.col("_key")) & (_text_hash(text) == F.col("_hash")), "left")
-    kept = F.expr(f"filter(split(`{text}`, '\\n'), (line, i) -> coalesce(shiftright(try_element_at(_dropped, int(i div {WORD_BITS}) + 1), i % {WORD_BITS}) & 1, 0) = 0)")
+    own_key, own_hash, dropped = (free_name(documents, name) for name in ("_key", "_hash", "_dropped"))
+    bitmaps = shared_lines(documents, key, text, **limits).select(F.col(key).alias(own_key), F.col("text_hash").alias(own_hash), F.col("dropped").alias(dropped))
+    joined = documents.join(bitmaps, F.col(key).eqNullSafe(F.col(own_key)) & (_text_hash(text) == F.col(own_hash)), "left")
+    kept = F.expr(f"filter(split(`{text}`, '\\n'), (line, i) -> coalesce(shiftright(try_element_at(`{dropped}`, int(i div {WORD_BITS}) + 1), i % {WORD_BITS}) & 1, 0) = 0)")
     body = F.coalesce(F.col(text), F.lit(""))
-    lost = F.aggregate("_dropped", F.lit(0), lambda n, bits: n + F.bit_count(bits))
+    lost = F.aggregate(dropped, F.lit(0), lambda n, bits: n + F.bit_count(bits))
     changed = {
-        text: F.when(F.col("_dropped").isNull(), body).otherwise(F.array_join(kept, "\n")),
+        text: F.when(F.col(dropped).isNull(), body).otherwise(F.array_join(kept, "\n")),
         n_lines: F.size(F.split(body, "\n")).cast("long"),
         n_dropped: F.coalesce(lost, F.lit(0)).cast("long"),
     }

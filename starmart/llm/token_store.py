@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import io
+import string
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -25,11 +26,13 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from starmart.llm.tables import text_chunks
 
 CACHED_WORDS = 400_000
+WORD_END = "</w>"
+MARKS = ".,;:!?"
 SLOTS_PER_KEY = 2
 MANIFEST = "shard int, file string, id_bytes int, first_key long, last_key long, n_documents long, n_ids long"
 
@@ -83,13 +86,14 @@ def slots_of(index: dict[str, np.ndarray], keys: np.ndarray) -> np.ndarray:
     return slots
 
 
-def find(index: dict[str, np.ndarray], key: int) -> int:
-    """The place of ``key`` in file order, or -1."""
-    own = np.array([key], np.int64)
-    slot = int(slots_of(index, own)[0])
-    if slot < 0 or int(index["marks"][slot]) != int(mixed(own, -1)[0]) >> 56:
-        return -1
-    return int(index["place"][slot])
+def find(index: dict[str, np.ndarray], keys: np.ndarray) -> np.ndarray:
+    """The place of each key in file order, or -1."""
+    slots = slots_of(index, keys)
+    known = np.flatnonzero(slots >= 0)
+    known = known[index["marks"][slots[known]] == mixed(keys[known], -1) >> np.uint64(56)]
+    places = np.full(len(keys), -1)
+    places[known] = index["place"][slots[known]]
+    return places
 
 
 # --- encoding ----------------------------------------------------------------
@@ -103,23 +107,60 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+        self.merges = self.merges_alone()
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
+    def merges_alone(self) -> Tokenizer:
+        """The tokenizer without the steps before merging, if those leave small
+        ASCII letters as they are."""
+        letters, normalizer, splitter = string.ascii_lowercase, self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        same = normalizer is None or normalizer.normalize_str(letters) == letters
+        if not same or splitter is None or [part for part, _ in splitter.pre_tokenize_str(letters)] != [letters]:
+            return self.tokenizer
+        alone = Tokenizer(self.tokenizer.model)
+        alone.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        return alone
+
     def encode(self, texts: list[str], end_id: int) -> list[bytes]:
         words = [split_words(t.lower() if t.isascii() and "<|" not in t else t) for t in texts]
         if len(self.young) >= CACHED_WORDS:
             self.young, self.old = {}, self.young
+        self.learn(set().union(*words))
+        end = np.array([end_id], self.kind).tobytes()
+        return [b"".join(map(self.young.__getitem__, part)) + end for part in words]
+
+    def learn(self, words: set[str]) -> None:
+        """Make sure that ``young`` holds all ``words``."""
         missing = []
-        for word in set().union(*words).difference(self.young):
+        for word in words.difference(self.young):
             if (ids := self.old.get(word)) is not None:
                 self.young[word] = ids
             else:
                 missing.append(word)
+        # Letters and the marks after them are encoded apart, so "end." needs only "end" and ".".
+        marked = [(w, stem) for w in missing if w and w[-1] in MARKS and (stem := w.rstrip(MARKS)).isalpha()]
+        if marked:
+            self.learn({part for word, stem in marked for part in (stem, word[len(stem) :])})
+            self.young.update((word, self.young[stem] + self.young[word[len(stem) :]]) for word, stem in marked)
+            missing = [w for w in missing if w not in self.young]
+        letters = [w for w in missing if w.isalpha()]
+        small = [w for w in letters if w.isascii() and w.islower()]
+        self.young.update(self.encode_letters(small, self.merges))
+        self.young.update(self.encode_letters([w for w in letters if w not in self.young], self.tokenizer))
+        missing = [w for w in missing if w not in self.young]
         found = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
         self.young.update((w, np.array(e.ids, self.kind).tobytes()) for w, e in zip(missing, found))
-        end = np.array([end_id], self.kind).tobytes()
-        return [b"".join(map(self.young.__getitem__, part)) + end for part in words]
+
+    def encode_letters(self, words: list[str], tokenizer: Tokenizer) -> Iterator[tuple[str, bytes]]:
+        """Words of letters alone, encoded as one text and cut after the tokens
+        that close a word; nothing if that does not give one cut per word."""
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, self.kind)
+        ends = (ids.itemsize * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
+        data = ids.tobytes()
+        return zip(words, (data[a:b] for a, b in zip([0, *ends], ends))) if len(ends) == len(words) else iter(())
 
 
 def split_words(text: str) -> list[str]:
@@ -197,7 +238,7 @@ def read_shard(path: str, name: str) -> tuple[dict[str, np.ndarray], fs.FileSyst
 
 
 def stored_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row per document, read from the store's files: key, start (ids of
+    """One row per document, found through each shard's index: key, start (ids of
     all documents before it), n_tokens, and the CRC-32 of its ids as
     little-endian unsigned 32-bit integers."""
     shards = spark.read.schema(MANIFEST).parquet(f"{path}/manifest")
@@ -209,14 +250,24 @@ def stored_documents(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (row for batch in batches for row in batch.to_pylist()):
             arrays, system, ids_file = read_shard(path, shard["file"])
-            starts, kind = arrays["starts"], f"<u{shard['id_bytes']}"
-            keys = pa.concat_arrays([pa.nulls(int(arrays["n_null"]), pa.int64()), pa.array(arrays["keys"], pa.int64())])
-            with system.open_input_stream(ids_file) as ids:
+            starts, kind, n_null = arrays["starts"], f"<u{shard['id_bytes']}", int(arrays["n_null"])
+            distinct, copies = np.unique(arrays["keys"], return_counts=True)
+            found = find(arrays, distinct)
+            if (found < 0).any():
+                raise ValueError(f"{shard['file']}: the index does not hold all keys")
+            # A key leads to its first document; the others of that key follow it.
+            nth_copy = np.arange(len(arrays["keys"])) - np.repeat(np.cumsum(copies) - copies, copies)
+            places = np.concatenate((np.arange(n_null), n_null + np.repeat(found, copies) + nth_copy))
+            keys = pa.concat_arrays([pa.nulls(n_null, pa.int64()), pa.array(np.repeat(distinct, copies), pa.int64())])
+            with system.open_input_file(ids_file) as ids:
                 for first in range(0, len(keys), 1000):
-                    bounds = starts[first : first + 1001]
-                    sums = [zlib.crc32(np.frombuffer(ids.read(int(n) * shard["id_bytes"]), kind).astype("<u4").tobytes()) for n in np.diff(bounds)]
+                    own = places[first : first + 1000]
+                    begins, sizes = starts[own], starts[own + 1] - starts[own]
+                    low, high = int(begins.min()), int((begins + sizes).max())
+                    block = np.frombuffer(ids.read_at((high - low) * shard["id_bytes"], low * shard["id_bytes"]), kind).astype("<u4")
+                    sums = [zlib.crc32(block[x : x + n]) for x, n in zip((begins - low).tolist(), sizes.tolist())]
                     yield pa.RecordBatch.from_arrays(
-                        [keys.slice(first, len(sums)), pa.array(bounds[:-1] + shard["start"]), pa.array(np.diff(bounds)), pa.array(sums, pa.int64())],
+                        [keys.slice(first, len(own)), pa.array(begins + shard["start"]), pa.array(sizes), pa.array(sums, pa.int64())],
                         names=["key", "start", "n_tokens", "ids_crc32"],
                     )
 
@@ -241,7 +292,7 @@ class TokenStore:
             return None
         shard = self.shards[at]
         arrays, system, ids_file = self.open_shard(shard["file"])
-        place = find(arrays, key)
+        place = int(find(arrays, np.array([key], np.int64))[0])
         if place < 0 or arrays["keys"][place] != key:
             return None
         start, end = (int(x) for x in arrays["starts"][place + int(arrays["n_null"]) :][:2])

@@ -113,3 +113,12 @@ def test_different_texts_with_the_same_or_no_id_stay(spark):
     rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (8, texts[2]), (None, texts[3]), (9, texts[4])]
     kept = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert collections.Counter(map(tuple, kept.collect())) == collections.Counter([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[4])])
+
+
+def test_columns_may_be_named_like_those_used_inside(spark):
+    line = "This made-up line is long enough to be counted as shared."
+    rows = [(i, f"{line}\nown {i}", "a", "b", "c") for i in range(6)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, _key string, _hash string, _Dropped string")
+    kept = {r.doc_id: r for r in drop_shared_lines(documents).collect()}
+    assert [kept[i].text for i in range(6)] == [f"own {i}" for i in range(5)] + [f"{line}\nown 5"]
+    assert (kept[0]["_key"], kept[0]["_hash"], kept[0]["_Dropped"]) == ("a", "b", "c")

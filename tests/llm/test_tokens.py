@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 
 import numpy as np
 import tiktoken
@@ -32,11 +33,18 @@ def test_ids_equal_the_library_and_decode(spark):
 def test_store_returns_every_document(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
-    rows = [(7 * i, text) for i, text in enumerate(ODD)] + [(None, "no key"), (14, "again")]
+    # The last text holds words that are encoded apart from the marks after them.
+    marks = "Word, word. WORD!? Ünder; ünder, ΣΑΣ. don't: a.b. ... x1, İx. end." * 3
+    rows = [(7 * i, text) for i, text in enumerate(ODD)] + [(None, "no key"), (14, "again"), (1000, marks), (1000, marks)]
     write_store(spark.createDataFrame(rows, "doc_id long, text string"), path, str(tmp_path / "store"), end_id=1)
     stored = stored_documents(spark, str(tmp_path / "store")).orderBy("start").collect()
     assert [r.key for r in stored] == sorted((k for k, _ in rows), key=lambda k: (k is not None, k))
     assert [r.start for r in stored] == [sum(s.n_tokens for s in stored[:i]) for i in range(len(stored))]
+    sums = {}
+    for key, text in rows:
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 1]
+        sums.setdefault(key, []).append((len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
+    assert all((r.n_tokens, r.ids_crc32) in sums[r.key] for r in stored)
     store = TokenStore(spark, str(tmp_path / "store"))
     for i, text in enumerate(ODD):
         if 7 * i != 14:
