@@ -7,29 +7,42 @@ reads it, so a lost executor never costs more than one stage."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import bpe, decontaminate, line_dedup, perplexity, simhash
 from starmart.llm.queries import read_table, tokenizer_path, trusted_keys
-from starmart.llm.tables import written
+from starmart.llm.tables import free_name, written
 
 
-def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``documents`` whose doc_id is not in ``rejected``; rows without an id stay."""
-    return documents.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*documents.columns)
+def row_id(key: str = "doc_id", text_hash: str = "text_hash") -> Column:
+    """What tells documents apart: the id, or its absence, and a hash of the text."""
+    return F.struct(F.col(key).isNull().alias("nameless"), F.col(key).alias("doc_id"), F.col(text_hash).alias("text_hash"))
+
+
+def with_row_id(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column of :func:`row_id` and its name."""
+    name, text_hash = free_name(docs, "_row"), free_name(docs, "_text_hash")
+    hashed = docs.withColumn(text_hash, F.xxhash64(F.coalesce("text", F.lit(""))))
+    return hashed.withColumn(name, row_id(text_hash=text_hash)).drop(text_hash), name
+
+
+def without(docs: DataFrame, row: str, rejected: DataFrame) -> DataFrame:
+    """``docs`` whose ``row`` is not in ``rejected``."""
+    return docs.join(rejected.select(row).distinct(), row, "left_anti")
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that read unlike the trusted ones of their language,
     and those without text."""
     judged = perplexity.judge_fluency(docs, trusted_keys(read_table(spark, sf_dir, "labels")))
-    return without(docs, judged.filter(~F.col("kept")))
+    marked, row = with_row_id(docs)
+    return without(marked, row, judged.filter(~F.col("kept")).select(row_id().alias(row))).select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes lines that many documents share out of all but one of them."""
-    kept = line_dedup.drop_shared_lines(docs, n_lines="_lines", n_dropped="_dropped_lines")
+    kept = line_dedup.drop_shared_lines(docs, n_lines=free_name(docs, "n_lines"), n_dropped=free_name(docs, "n_dropped"))
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
@@ -37,25 +50,23 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """Keeps one document of each group of near copies: that of smallest id,
     or by text hash if several share it or none has one.  Other documents
     stay, also if they share an id."""
-    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    marked = docs.withColumn("_row", row)
-    copies = simhash.near_duplicates(marked, "_row").filter(F.col("_row") != F.col("component_id"))
-    return marked.join(copies.select("_row").distinct(), "_row", "left_anti").dropDuplicates(["_row"]).select(*docs.columns)
+    marked, row = with_row_id(docs)
+    copies = simhash.near_duplicates(marked, row).filter(F.col(row) != F.col("component_id"))
+    return without(marked, row, copies).dropDuplicates([row]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a copied or edited benchmark item."""
-    return without(docs, decontaminate.benchmark_matches(docs, read_table(spark, sf_dir, "benchmark")))
+    marked, row = with_row_id(docs)
+    leaks = decontaminate.benchmark_matches(marked, read_table(spark, sf_dir, "benchmark"), key=row)
+    return without(marked, row, leaks).select(*docs.columns)
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document (little-endian unsigned 32-bit integers), their number, and
     whether they decode to the text."""
-    ranks = tokenizer_path("byte_bpe_50k.tiktoken")
-    encoded = bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text"), ranks), ranks)
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    n_tokens = F.expr("octet_length(token_ids) div 4")
-    return encoded.select("doc_id", "lang", "source", n_tokens.alias("n_tokens"), "token_ids", same.alias("decodes"))
+    encoded = bpe.encode_checked(docs.select("doc_id", "lang", "source", "text"), tokenizer_path("byte_bpe_50k.tiktoken"))
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "decodes")
 
 
 STAGES = [
