@@ -37,8 +37,9 @@ FILLED_TILE = TILE * TILE // 16
 FILTER_BITS = 1 << 25
 HASHED = 1 << 62  # set in every hash, so ids below it are ranks
 BREAK = b"."
-BLOCK = 4_000_000
-COUNTED_WORDS = 1_000_000
+BLOCK = 1_000_000
+COUNTED_WORDS = 300_000
+ROWS_AT_ONCE = 50_000
 
 # Capitals in lower case, tabs as blanks, and every mark that ends a piece as BREAK.
 CLEANED = bytes.maketrans(
@@ -59,6 +60,11 @@ def by_language(batch: pa.RecordBatch, texts: list[str]) -> dict[str, list[str]]
     return found
 
 
+def in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts that are small to hand over."""
+    return (batch.slice(first, ROWS_AT_ONCE) for first in range(0, len(batch), ROWS_AT_ONCE))
+
+
 # --- ids by frequency ---------------------------------------------------------------
 
 
@@ -128,7 +134,7 @@ def word_counts(documents: DataFrame) -> DataFrame:
     def rows(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
         for lang, words in counts.items():
             words.pop(BREAK, None)
-            yield record_batch({"lang": [lang] * len(words), "word": [w.decode() for w in words], "n": list(words.values())}, types)
+            yield from in_parts(record_batch({"lang": [lang] * len(words), "word": [w.decode() for w in words], "n": list(words.values())}, types))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = {}
@@ -234,10 +240,10 @@ def phrase_counts(runs: DataFrame, levels: list[FrequentKeys], min_count: int) -
         for ids in (x for batch in batches for x in batch.column("ids").to_pylist()):
             held.append(np.frombuffer(ids, "<i8"))
             if (size := size + len(held[-1])) > BLOCK:
-                yield counted(np.concatenate(held))
+                yield from in_parts(counted(np.concatenate(held)))
                 held, size = [], 0
         if held:
-            yield counted(np.concatenate(held))
+            yield from in_parts(counted(np.concatenate(held)))
 
     rows = runs.mapInArrow(run, "left long, right long, key long, n long").groupBy("left", "right")
     return rows.agg(F.max("key").alias("key"), F.sum("n").alias("n")).filter(F.col("n") >= min_count)

@@ -134,25 +134,23 @@ class WordEncoder:
 
     def learn(self, words: set[str]) -> None:
         """Make sure that ``young`` holds all ``words``."""
-        missing = []
-        for word in words.difference(self.young):
-            if (ids := self.old.get(word)) is not None:
-                self.young[word] = ids
-            else:
-                missing.append(word)
+        missing = words.difference(self.young)
+        known = missing.intersection(self.old)
+        self.young.update(zip(known, map(self.old.__getitem__, known)))
+        missing -= known
+        letters = list(filter(str.isalpha, missing))
+        missing.difference_update(letters)
         # Letters and the marks after them are encoded apart, so "end." needs only "end" and ".".
-        marked = [(w, stem) for w in missing if w and w[-1] in MARKS and (stem := w.rstrip(MARKS)).isalpha()]
+        marked = [(word, stem) for word in missing if (stem := word.rstrip(MARKS)).isalpha()]
         if marked:
             self.learn({part for word, stem in marked for part in (stem, word[len(stem) :])})
             self.young.update((word, self.young[stem] + self.young[word[len(stem) :]]) for word, stem in marked)
-            missing = [w for w in missing if w not in self.young]
-        letters = [w for w in missing if w.isalpha()]
-        small = [w for w in letters if w.isascii() and w.islower()]
+        small = [word for word in letters if word.isascii() and word.islower()]
         self.young.update(self.encode_letters(small, self.merges))
-        self.young.update(self.encode_letters([w for w in letters if w not in self.young], self.tokenizer))
-        missing = [w for w in missing if w not in self.young]
-        found = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        self.young.update((w, np.array(e.ids, self.kind).tobytes()) for w, e in zip(missing, found))
+        self.young.update(self.encode_letters([word for word in letters if word not in self.young], self.tokenizer))
+        rest = [word for word in missing.union(letters) if word not in self.young]
+        found = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        self.young.update((w, np.array(e.ids, self.kind).tobytes()) for w, e in zip(rest, found))
 
     def encode_letters(self, words: list[str], tokenizer: Tokenizer) -> Iterator[tuple[str, bytes]]:
         """Words of letters alone, encoded as one text and cut after the tokens
