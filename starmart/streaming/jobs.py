@@ -17,7 +17,7 @@ from starmart.functions.text import trim_ws
 from starmart.functions.numbers import read_decimal
 from starmart.operators.clean import drop_header_rows, type_sales_lines
 from starmart.operators.quality import quarantine_reason
-from starmart.operators.stage import STAGE_COLUMNS, add_calendar
+from starmart.operators.stage import add_calendar
 from starmart.schemas import HEADER_SENTINELS, SALES_COLUMNS
 from starmart.streaming.sinks import per_file_writer, read_upsert_log, upsert_log_writer
 
@@ -61,15 +61,6 @@ def run_clean_lines(raw: DataFrame, paths: StreamPaths) -> StreamingQuery:
     return _run(clean_lines_stream(raw).writeStream.format("parquet").option("path", paths.output), paths.checkpoint)
 
 
-def read_clean_lines_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table)
-
-
-def clean_lines_as_stream(spark: SparkSession, table: str, schema) -> DataFrame:
-    """The clean-lines table read as a stream of its new files."""
-    return spark.readStream.schema(schema).parquet(table)
-
-
 def daily_totals_stream(lines: DataFrame) -> DataFrame:
     """Lines and amount per valid invoice day; late lines update their own day."""
     return (
@@ -98,32 +89,32 @@ def invoice_totals_stream(lines: DataFrame) -> DataFrame:
 
 def run_upsert_aggregate(aggregated: DataFrame, paths: StreamPaths) -> StreamingQuery:
     """Keep a streaming aggregate current: changed rows of every micro-batch go
-    to an idempotent upsert log."""
+    to an idempotent upsert log.  Aggregated straight from :func:`clean_lines_stream`,
+    the totals change in the same micro-batch that brings a file."""
     writer = aggregated.writeStream.outputMode("update").foreachBatch(upsert_log_writer(paths.output))
     return _run(writer, paths.checkpoint)
 
 
-def monthly_region_partials_stream(lines: DataFrame, customer_side: DataFrame) -> DataFrame:
-    """Stage rows of each new line (inner join to the current customer side,
-    then the stage's fill), kept as partial sums per region, month, invoice and
-    customer.  Distinct counts cannot be kept by a streaming aggregate, but
-    they roll up exactly from these partials."""
-    joined = lines.withColumnRenamed("sales_amount", "total").join(customer_side, "customerkey")
-    staged = add_calendar(joined).select(*STAGE_COLUMNS)
-    filled = staged.select(*filled_columns(staged))
-    return filled.groupBy("region_name", "year", "month_num", "invoice_number", "customerkey").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("sales_quantity").cast("bigint").alias("quantity"),
-        F.sum("total").cast("decimal(34,8)").alias("amount"),
-    )
+CUSTOMER_INVOICE = ["customerkey", "invoice_date", "invoice_number"]
 
 
-MONTHLY_PARTIAL_KEYS = ["region_name", "year", "month_num", "invoice_number", "customerkey"]
+def customer_invoice_stream(lines: DataFrame) -> DataFrame:
+    """Lines, quantity and amount per customer, date and invoice: small enough
+    to meet the customers later, however much one of them buys."""
+    return lines.groupBy(*CUSTOMER_INVOICE).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.coalesce("sales_quantity", F.lit(0))).cast("bigint").alias("quantity"),
+        F.sum(F.coalesce("sales_amount", F.lit(0).cast("decimal(24,8)"))).cast("decimal(34,8)").alias("amount"),
+    )
 
 
-def monthly_region_sales_view(partials: DataFrame) -> DataFrame:
-    """Monthly sales per region rolled up from the streamed partials."""
-    return partials.groupBy("region_name", "year", "month_num").agg(
+def monthly_region_sales_view(invoices: DataFrame, customer_side: DataFrame) -> DataFrame:
+    """Monthly sales per region from the streamed invoices and the current
+    customers, with the stage's fill.  Distinct counts cannot be kept by a
+    streaming aggregate, but follow exactly from these rows."""
+    joined = add_calendar(invoices.join(customer_side, "customerkey"))
+    rows = joined.select("region_name", "year", "month_num", "invoice_number", "customerkey", "lines", "quantity", "amount")
+    return rows.select(*filled_columns(rows)).groupBy("region_name", "year", "month_num").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.count_distinct("invoice_number").alias("invoices"),
         F.count_distinct("customerkey").alias("customers"),
@@ -191,16 +182,14 @@ def read_per_file_table(spark: SparkSession, path: str, columns: list[str]) -> D
 
 
 __all__ = [
-    "MONTHLY_PARTIAL_KEYS",
+    "CUSTOMER_INVOICE",
     "StreamPaths",
-    "clean_lines_as_stream",
     "clean_lines_stream",
+    "customer_invoice_stream",
     "daily_totals_stream",
     "invoice_totals_stream",
-    "monthly_region_partials_stream",
     "monthly_region_sales_view",
     "orphan_watch_batch",
-    "read_clean_lines_table",
     "read_orphan_watch",
     "read_per_file_table",
     "read_sales_arrivals",
