@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import record_batch, text_chunks, written
+from starmart.llm.tables import record_batch, split, text_chunks, written
 
 UNKNOWN = "und"
 LONGEST = 4
@@ -39,6 +39,7 @@ HASHED = 1 << 62  # set in every hash, so ids below it are ranks
 BREAK = b"."
 BLOCK = 1_000_000
 COUNTED_WORDS = 300_000
+ROW_WORDS = 500
 ROWS_AT_ONCE = 50_000
 
 # Capitals in lower case, tabs as blanks, and every mark that ends a piece as BREAK.
@@ -169,8 +170,9 @@ class WordIds(dict):
 
 
 def word_runs(documents: DataFrame, words: DataFrame, ranked: int = RANKED) -> tuple[DataFrame, FrequentKeys]:
-    """The corpus as ids of its frequent words, -1 wherever a phrase ends: one
-    row ``ids`` per block of texts, as little-endian 64-bit integers."""
+    """The corpus as ids of its frequent words, -1 wherever a phrase ends: rows
+    ``ids`` of little-endian 64-bit integers, cut at the first phrase end after
+    ``ROW_WORDS`` words, as readers take thousands of rows into memory at once."""
     top, filled = by_frequency(words, ranked, "key", "lang", "word")
     frequent = FrequentKeys(top.column("key").to_numpy(), filled)
     ranks: dict[str, dict[bytes, int]] = {}
@@ -188,7 +190,9 @@ def word_runs(documents: DataFrame, words: DataFrame, ranked: int = RANKED) -> t
                 tokens = split_words(own)
                 ids = np.fromiter(map(ids_of[lang].__getitem__, tokens), np.int64, len(tokens))
                 ids = np.append(ids[(ids >= 0) | (np.append(ids[1:], -1) >= 0)], -1)
-                yield record_batch({"ids": [ids.astype("<i8").tobytes()]}, {"ids": pa.binary()})
+                phrase_ends = np.flatnonzero(ids < 0) + 1
+                row_ends = phrase_ends[np.searchsorted(phrase_ends, np.arange(ROW_WORDS, len(ids), ROW_WORDS))]
+                yield record_batch({"ids": split(ids, np.union1d(row_ends, [0, len(ids)]), "<i8")}, {"ids": pa.binary()})
 
     return written(documents.mapInArrow(run, "ids binary"), "word-runs"), frequent
 
@@ -237,8 +241,8 @@ def phrase_counts(runs: DataFrame, levels: list[FrequentKeys], min_count: int) -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for ids in (x for batch in batches for x in batch.column("ids").to_pylist()):
-            held.append(np.frombuffer(ids, "<i8"))
+        for ids in (x for batch in batches for x in batch.column("ids")):
+            held.append(np.frombuffer(ids.as_buffer(), "<i8"))
             if (size := size + len(held[-1])) > BLOCK:
                 yield from in_parts(counted(np.concatenate(held)))
                 held, size = [], 0

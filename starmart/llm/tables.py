@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -52,3 +53,10 @@ def record_batch(columns: dict[str, Sequence | pa.Array], types: dict[str, pa.Da
     """A record batch of the named columns with the given types."""
     arrays = [c if isinstance(c, pa.Array) else pa.array(c, types[name]) for name, c in columns.items()]
     return pa.RecordBatch.from_arrays(arrays, names=list(columns))
+
+
+def split(values: np.ndarray, bounds: np.ndarray, kind: str) -> list[bytes]:
+    """The stretches of ``values`` between one bound and the next, each as the bytes of its numbers."""
+    data, size = values.astype(kind).tobytes(), np.dtype(kind).itemsize
+    cuts = (bounds * size).tolist()
+    return [data[x:y] for x, y in zip(cuts, cuts[1:])]

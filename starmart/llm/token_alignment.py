@@ -27,7 +27,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import record_batch, text_chunks, written
+from starmart.llm.tables import record_batch, split, text_chunks, written
 
 # How byte-level BPE splits text before merging.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -191,13 +191,6 @@ def align(texts: list[str], pair: TokenizerPair) -> Alignment:
 # --- over tables -------------------------------------------------------------------
 
 
-def split(values: np.ndarray, bounds: np.ndarray, kind: str) -> list[bytes]:
-    """Each document's share of ``values`` as little-endian integers."""
-    data, size = values.astype(kind).tobytes(), np.dtype(kind).itemsize
-    cuts = (bounds * size).tolist()
-    return [data[x:y] for x, y in zip(cuts, cuts[1:])]
-
-
 def aligned_tokens(documents: DataFrame, bpe_file: str, piece_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document the ids of both tokenizers (``a_ids``, ``b_ids``) and the
     positions of the tokens that end together (``a_links``, ``b_links``), all as
