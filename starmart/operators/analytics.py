@@ -77,6 +77,46 @@ def region_year_over_year(stage: DataFrame) -> DataFrame:
     )
 
 
+def price_volume_split(stage: DataFrame) -> DataFrame:
+    """Yearly sales per region next to the year before, with how far prices and
+    quantities moved for the items sold in both years.
+
+    ``price_index`` compares this year's sales with the same quantities at last
+    year's prices, ``volume_index`` those with last year's sales; their product
+    is the growth of these items, and the rest of the growth comes from items
+    that are new or gone.  Items are compared by code and description.
+
+    Every item and year is summed once and serves as this year and as the year
+    before the next, so both meet by grouping, without a join."""
+    items = dated_lines(stage).groupBy("region_name", "year", "item_number", "item").agg(F.sum("total").alias("a"), F.sum("sales_quantity").alias("q"))
+    next_year = F.format_string("%04d", F.col("year").cast("int") + 1)
+    no_amount, no_quantity = F.lit(None).cast(items.schema["a"].dataType), F.lit(None).cast("bigint")
+    roles = F.array(
+        F.struct(F.col("year").alias("in_year"), F.col("a").alias("a1"), F.col("q").alias("q1"), no_amount.alias("a0"), no_quantity.alias("q0")),
+        F.struct(next_year.alias("in_year"), no_amount.alias("a1"), no_quantity.alias("q1"), F.col("a").alias("a0"), F.col("q").alias("q0")),
+    )
+    both = items.select("region_name", "item_number", "item", F.inline(roles)).groupBy("region_name", "in_year", "item_number", "item")
+    pairs = both.agg(*[F.max(c).alias(c) for c in ("a1", "q1", "a0", "q0")])
+    kept, none = (F.col("q0") > 0) & (F.col("q1") > 0), F.lit(0).cast("decimal(34,8)")
+    at_old_prices = F.col("a0").cast("double") * F.col("q1") / F.when(kept, F.col("q0"))
+    per_region = pairs.groupBy("region_name", F.col("in_year").alias("year")).agg(
+        F.sum("a0").cast("decimal(34,8)").alias("previous_amount"),
+        F.sum("a1").cast("decimal(34,8)").alias("amount"),
+        F.coalesce(F.sum(F.when(kept, F.col("a0"))).cast("decimal(34,8)"), none).alias("kept_previous_amount"),
+        F.coalesce(F.sum(F.when(kept, F.col("a1"))).cast("decimal(34,8)"), none).alias("kept_amount"),
+        F.coalesce(F.sum(at_old_prices), F.lit(0.0)).alias("_at_old_prices"),
+    )
+    # A region without sales in one of the two years has no amount there.
+    compared = per_region.filter(F.col("previous_amount").isNotNull() & F.col("amount").isNotNull())
+    old_prices = F.col("_at_old_prices")
+    return compared.withColumns(
+        {
+            "price_index": F.when(old_prices != 0, F.col("kept_amount").cast("double") / old_prices),
+            "volume_index": F.when(F.col("kept_previous_amount") != 0, old_prices / F.col("kept_previous_amount").cast("double")),
+        }
+    ).drop("_at_old_prices")
+
+
 def customer_rfm(stage: DataFrame, as_of: str = RFM_AS_OF) -> DataFrame:
     """Latest purchase, days since it, distinct invoices and amount per customer."""
     per_customer = dated_lines(stage).groupBy("customerkey").agg(
@@ -182,5 +222,6 @@ __all__ = [
     "daily_sales_moving_average",
     "dated_lines",
     "new_customers_by_month",
+    "price_volume_split",
     "region_year_over_year",
 ]

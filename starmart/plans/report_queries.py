@@ -116,6 +116,11 @@ def sales_rollup_region_division_query(spark: SparkSession, folder: str) -> Data
     return reports.sales_rollup_region_division(stage_of(spark, folder))
 
 
+def sales_price_volume_split_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each region's yearly growth comes from prices and from quantities."""
+    return analytics.price_volume_split(stage_of(spark, folder))
+
+
 def customer_rank_in_region_query(spark: SparkSession, folder: str) -> DataFrame:
     """Customers ranked within their region."""
     return analytics.customer_rank_in_region(stage_of(spark, folder))
@@ -389,3 +394,20 @@ SALES_REPORT_BY_ATTRIBUTES_SQL = with_ctes(
 FROM fact JOIN dim_customer USING (PK_CUSTOMER) JOIN dim_locality USING (PK_LOCALITY) JOIN dim_time USING (PK_TIME)
 GROUP BY country, business_family, year, quarter""",
 )
+
+SALES_PRICE_VOLUME_SPLIT_SQL = with_ctes(
+    STAGE_CTES,
+    f"""SELECT region_name, year, previous_amount, amount, kept_previous_amount, kept_amount,
+  CAST(kept_amount AS DOUBLE) / nullif(at_old_prices, 0) AS price_index, at_old_prices / nullif(CAST(kept_previous_amount AS DOUBLE), 0) AS volume_index
+FROM (
+  SELECT region_name, year, CAST(sum(a0) AS DECIMAL(34,8)) AS previous_amount, CAST(sum(a1) AS DECIMAL(34,8)) AS amount,
+    CAST(coalesce(sum(a0) FILTER (WHERE q0 > 0 AND q1 > 0), 0) AS DECIMAL(34,8)) AS kept_previous_amount,
+    CAST(coalesce(sum(a1) FILTER (WHERE q0 > 0 AND q1 > 0), 0) AS DECIMAL(34,8)) AS kept_amount,
+    coalesce(sum(CAST(a0 AS DOUBLE) * q1 / q0) FILTER (WHERE q0 > 0 AND q1 > 0), 0) AS at_old_prices
+  FROM (SELECT region_name, CAST(year AS INTEGER) AS y, item_number, item, sum(total) AS a1, sum(sales_quantity) AS q1
+        FROM stage WHERE year <> '{NOT_PROVIDED}' GROUP BY ALL)
+  FULL JOIN (SELECT region_name, CAST(year AS INTEGER) + 1 AS y, item_number, item, sum(total) AS a0, sum(sales_quantity) AS q0
+        FROM stage WHERE year <> '{NOT_PROVIDED}' GROUP BY ALL) USING (region_name, y, item_number, item)
+  JOIN (SELECT DISTINCT region_name, CAST(year AS INTEGER) AS y, year FROM stage WHERE year <> '{NOT_PROVIDED}') USING (region_name, y)
+  GROUP BY region_name, year HAVING count(a0) > 0)""",
+)

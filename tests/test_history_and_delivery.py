@@ -21,6 +21,8 @@ CASES = [
     (history_queries.build_item_star_query, history_queries.BUILD_ITEM_STAR_SQL),
     (history_queries.customer_history_query, history_queries.CUSTOMER_HISTORY_SQL),
     (history_queries.build_star_as_of_query, history_queries.BUILD_STAR_AS_OF_SQL),
+    (history_queries.monthly_sales_restatements_query, history_queries.MONTHLY_SALES_RESTATEMENTS_SQL),
+    (report_queries.sales_price_volume_split_query, report_queries.SALES_PRICE_VOLUME_SPLIT_SQL),
     (lake_queries.publish_gold_by_year_query, lake_queries.PUBLISH_GOLD_BY_YEAR_SQL),
     (report_queries.sales_report_by_attributes_query, report_queries.SALES_REPORT_BY_ATTRIBUTES_SQL),
 ]
