@@ -224,6 +224,7 @@ def phrase_counts(runs: DataFrame, levels: list[FrequentKeys], min_count: int) -
     (words, pairs, ...), as keys of the phrase without its last word and of that word."""
     shared = runs.sparkSession.sparkContext.broadcast(levels)
     types = dict.fromkeys(("left", "right", "key", "n"), pa.int64())
+    small = {c: kind for c, kind in types.items() if c != "key"}
 
     def counted(words: np.ndarray) -> pa.RecordBatch:
         levels = shared.value
@@ -236,8 +237,7 @@ def phrase_counts(runs: DataFrame, levels: list[FrequentKeys], min_count: int) -
             ids = next_ids
         whole = np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0))
         left, right, n = count_pairs(ids[whole], words[whole + len(levels)])
-        left, right = levels[-1].keys(left), levels[0].keys(right)
-        return record_batch({"left": left, "right": right, "key": pair_keys(left, right), "n": n}, types)
+        return record_batch({"left": left, "right": right, "n": n}, small)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -249,8 +249,15 @@ def phrase_counts(runs: DataFrame, levels: list[FrequentKeys], min_count: int) -
         if held:
             yield from in_parts(counted(np.concatenate(held)))
 
-    rows = runs.mapInArrow(run, "left long, right long, key long, n long").groupBy("left", "right")
-    return rows.agg(F.max("key").alias("key"), F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+    def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels = shared.value
+        for batch in batches:
+            left, right = levels[-1].keys(batch.column("left").to_numpy()), levels[0].keys(batch.column("right").to_numpy())
+            yield record_batch({"left": left, "right": right, "key": pair_keys(left, right), "n": batch.column("n")}, types)
+
+    # Ranks are shuffled, not keys: most are small numbers, which compress well.
+    counts = runs.mapInArrow(run, "left long, right long, n long").groupBy("left", "right").agg(F.sum("n").alias("n"))
+    return counts.filter(F.col("n") >= min_count).mapInArrow(with_keys, "left long, right long, key long, n long")
 
 
 def frequent_phrases(documents: DataFrame, min_count: int, ranked: int = RANKED) -> tuple[DataFrame, DataFrame]:
