@@ -4,7 +4,10 @@ Two fingerprints that differ in at most ``max_bits`` bits differ in at most
 ``max_bits // segments`` bits in one of their segments.  So every fingerprint
 is stored once per segment, every fingerprint asks for the whole Hamming ball
 of that radius around its own segment value, and the matches' complete
-distances are checked.  Work grows with the number of distinct fingerprints."""
+distances are checked.  Work grows with the number of distinct fingerprints.
+
+All these tables grow with the documents, so every join is a merge join: a
+broadcast of millions of short rows would pass whole through the driver."""
 
 from __future__ import annotations
 
@@ -74,7 +77,7 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS, segments: int = SEG
         .select("src", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
     )
     near = (F.col("src") < F.col("dst")) & (F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits)
-    return asked.join(stored, ["segment", "value"]).filter(near).select("src", "dst").distinct()
+    return asked.join(stored.hint("merge"), ["segment", "value"]).filter(near).select("src", "dst").distinct()
 
 
 def near_duplicates(
@@ -93,9 +96,10 @@ def near_duplicates(
     pairs = close_pairs(nodes.select("fingerprint"), max_bits)
     links = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     labels = connected_components(links)
-    named = nodes.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
+    labelled = nodes.join(labels.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
+    named = labelled.withColumn("label", F.coalesce("label", "fingerprint"))
     smallest = named.groupBy("label").agg(F.min("smallest").alias("component_id"))
-    components = named.join(smallest, "label").select("fingerprint", "component_id")
-    return printed.join(components, "fingerprint").select(
+    components = named.join(smallest.hint("merge"), "label").select("fingerprint", "component_id")
+    return printed.join(components.hint("merge"), "fingerprint").select(
         key, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

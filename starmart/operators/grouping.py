@@ -46,16 +46,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass takes the smallest label among a node's neighbours and then
     jumps to that label's own label, so chains shorten quickly; passes go on
     until no label changes.  A node with very many links is counted down
-    map-side, and its label rows are one per node."""
+    map-side, and its label rows are one per node.  Labels are merge-joined, never
+    broadcast: they grow with the nodes and would pass through the driver."""
     edges = edges.select("src", "dst").checkpoint()
     labels = edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("label"))
     labels = labels.select("node", F.least("node", "label").alias("label")).checkpoint()
     while True:
         near = labels.select(F.col("node").alias("dst"), F.col("label").alias("near"))
-        nearest = edges.join(near, "dst").groupBy(F.col("src").alias("node")).agg(F.min("near").alias("near"))
-        spread = labels.join(nearest, "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
+        nearest = edges.join(near.hint("merge"), "dst").groupBy(F.col("src").alias("node")).agg(F.min("near").alias("near"))
+        spread = labels.join(nearest.hint("merge"), "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
         roots = spread.select(F.col("node").alias("label"), F.col("label").alias("root"))
-        jumped = spread.join(roots, "label").select("node", "old", F.least("label", "root").alias("label")).checkpoint()
+        jumped = spread.join(roots.hint("merge"), "label").select("node", "old", F.least("label", "root").alias("label")).checkpoint()
         labels = jumped.select("node", "label")
         if jumped.filter(F.col("label") != F.col("old")).isEmpty():
             return labels

@@ -13,7 +13,7 @@ import xxhash
 import corpus_pipeline
 from starmart.llm.line_dedup import drop_shared_lines
 from starmart.llm.recompression import drop_repeated_words
-from starmart.llm.simhash import near_duplicates
+from starmart.llm.simhash import close_pairs, near_duplicates
 from starmart.llm.suffix_dedup import drop_repeated_bytes
 
 SCHEMA = "doc_id long, text string"
@@ -45,6 +45,13 @@ def test_fingerprints_and_components(spark):
     assert [r.component_id for r in got if r.doc_id is None] == [102]
 
 
+def test_near_copies_are_found_without_broadcasts(spark, capsys):
+    near_duplicates(spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "e f g h")], SCHEMA)).explain()
+    close_pairs(spark.range(5).withColumnRenamed("id", "fingerprint")).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_shared_lines_stay_in_one_document(spark):
     shared = "A line that many documents hold, long enough to count"
     rows = [(i, f"own {i}\n {shared.upper() if i % 2 else shared}\t\nshort") for i in range(7)]
