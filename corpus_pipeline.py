@@ -28,8 +28,9 @@ def with_row_id(docs: DataFrame) -> tuple[DataFrame, str]:
 
 
 def without(docs: DataFrame, row: str, rejected: DataFrame) -> DataFrame:
-    """``docs`` whose ``row`` is not in ``rejected``."""
-    return docs.join(rejected.select(row).distinct(), row, "left_anti")
+    """``docs`` whose ``row`` is not in ``rejected``, which may grow with the
+    documents and is therefore never broadcast through the driver."""
+    return docs.join(rejected.select(row).distinct().hint("merge"), row, "left_anti")
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -48,6 +48,8 @@ def test_fingerprints_and_components(spark):
 def test_near_copies_are_found_without_broadcasts(spark, capsys):
     near_duplicates(spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "e f g h")], SCHEMA)).explain()
     close_pairs(spark.range(5).withColumnRenamed("id", "fingerprint")).explain()
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA)
+    corpus_pipeline.without(rows, "doc_id", rows.filter("doc_id = 1")).explain()
     plans = capsys.readouterr().out
     assert "SortMergeJoin" in plans and "Broadcast" not in plans
 
