@@ -35,7 +35,7 @@ def customer_rank_in_region(stage: DataFrame) -> DataFrame:
         F.sum("total").cast("decimal(34,8)").alias("amount"), F.count_distinct("invoice_number").alias("invoices")
     )
     ranked = rank_within_groups(per_customer, ["region_name"], "amount")
-    region_totals = per_customer.groupBy("region_name").agg(F.sum("amount").alias("_region_total"))
+    region_totals = ranked.groupBy("region_name").agg(F.sum("amount").alias("_region_total"))
     return ranked.join(region_totals, "region_name").select(
         "region_name",
         "customerkey",
@@ -62,13 +62,9 @@ def region_year_over_year(stage: DataFrame) -> DataFrame:
         .groupBy("region_name", "year")
         .agg(F.sum("total").cast("decimal(34,8)").alias("amount"))
     )
-    previous = yearly.select(
-        "region_name",
-        (F.col("year").cast("int") + 1).cast("string").alias("year"),
-        F.col("amount").alias("previous_amount"),
-    )
-    joined = yearly.join(previous, ["region_name", "year"], "left")
-    return joined.withColumn(
+    # One row per region and year: the window looks up the year before without summing the lines again.
+    year_before = Window.partitionBy("region_name").orderBy(F.col("year").cast("int")).rangeBetween(-1, -1)
+    return yearly.withColumn("previous_amount", F.max("amount").over(year_before)).withColumn(
         "growth",
         F.when(
             F.col("previous_amount") != 0,
@@ -138,14 +134,14 @@ def _customer_months(stage: DataFrame) -> DataFrame:
     return lines.groupBy("customerkey", "month").agg(F.sum("total").alias("month_amount"))
 
 
-def _first_months(months: DataFrame) -> DataFrame:
-    return months.groupBy("customerkey").agg(F.min("month").alias("first_month"))
+def _with_first_month(months: DataFrame) -> DataFrame:
+    """Each customer's months next to its first one, from one pass over the lines."""
+    return months.withColumn("first_month", F.min("month").over(Window.partitionBy("customerkey")))
 
 
 def new_customers_by_month(stage: DataFrame) -> DataFrame:
     """Customers buying for the first time per month, and what they bought that month."""
-    months = _customer_months(stage)
-    firsts = months.join(_first_months(months), "customerkey").filter(F.col("month") == F.col("first_month"))
+    firsts = _with_first_month(_customer_months(stage)).filter(F.col("month") == F.col("first_month"))
     return firsts.groupBy(
         F.date_format("month", "yyyy").alias("year"), F.date_format("month", "MM").alias("month_num")
     ).agg(
@@ -156,9 +152,8 @@ def new_customers_by_month(stage: DataFrame) -> DataFrame:
 
 def cohort_retention(stage: DataFrame) -> DataFrame:
     """Per first-purchase month, the customers of that cohort buying N months later."""
-    months = _customer_months(stage).select("customerkey", "month")
-    joined = months.join(_first_months(months), "customerkey")
-    return joined.groupBy(
+    months = _with_first_month(_customer_months(stage).select("customerkey", "month"))
+    return months.groupBy(
         month_label(F.col("first_month")).alias("cohort"),
         months_between_months(F.col("month"), F.col("first_month")).cast("int").alias("months_since"),
     ).agg(F.count(F.lit(1)).alias("customers"))

@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import calendar_parts, parse_dmy
 from starmart.functions.fill import filled_columns
+from starmart.functions.text import trim_ws
 from starmart.operators.clean import (
     clean_addresses,
     clean_customers,
     clean_divisions,
     clean_regions,
     clean_sales_lines,
+    drop_header_rows,
 )
 from starmart.operators.joins import DEFAULT_HOT_KEY_ROWS, heaviest_keys, salted_join
-from starmart.schemas import ADDRESS_COLUMNS, CUSTOMER_ATTRIBUTES, SALES_COLUMNS
+from starmart.schemas import ADDRESS_COLUMNS, CUSTOMER_ATTRIBUTES, HEADER_SENTINELS, SALES_COLUMNS
 from starmart.sources.tables import Extracts
 
 # Stage columns, in order.
@@ -50,13 +52,18 @@ CUSTOMER_SIDE_COLUMNS = [
 
 @dataclass(frozen=True)
 class CleanInputs:
-    """The five extracts after cleaning."""
+    """The five extracts after cleaning.
+
+    ``landed_keys`` holds the customer key of every landed sales line, repeats
+    included.  Heavy customers show there as well as among the cleaned lines,
+    without removing the repeats once more only to count them."""
 
     sales: DataFrame
     customers: DataFrame
     addresses: DataFrame
     regions: DataFrame
     divisions: DataFrame
+    landed_keys: DataFrame | None = None
 
 
 def clean_inputs(extracts: Extracts) -> CleanInputs:
@@ -67,6 +74,7 @@ def clean_inputs(extracts: Extracts) -> CleanInputs:
         addresses=clean_addresses(extracts.endereco),
         regions=clean_regions(extracts.regiao),
         divisions=clean_divisions(extracts.divisao),
+        landed_keys=drop_header_rows(extracts.vendas, HEADER_SENTINELS["vendas"]).select(trim_ws("customerkey").alias("customerkey")),
     )
 
 
@@ -138,16 +146,18 @@ def build_stage(clean: CleanInputs, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) ->
     (region 0 is a real region, filling first would move unmatched customers
     there) and before any hashing (rows that print alike share one key)."""
     customer_side = enrich_customers(clean.customers, clean.addresses, clean.regions, clean.divisions)
-    return stage_from_customer_side(clean.sales, customer_side, hot_key_rows)
+    return stage_from_customer_side(clean.sales, customer_side, hot_key_rows, clean.landed_keys)
 
 
 def stage_from_customer_side(
-    sales: DataFrame, customer_side: DataFrame, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS
+    sales: DataFrame, customer_side: DataFrame, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS, landed_keys: DataFrame | None = None
 ) -> DataFrame:
     """The filled stage from cleaned sales lines and an enriched customer side
-    (see :func:`enrich_customers`), which a long-running job can compute once."""
+    (see :func:`enrich_customers`), which a long-running job can compute once.
+    Heavy customers are looked for in ``landed_keys`` if given, else in ``sales``."""
     sales = sales.select(*SALES_COLUMNS)
-    return stage_rows(join_sales_customers(sales, customer_side, hot_key_rows=hot_key_rows))
+    hot = heaviest_keys(sales if landed_keys is None else landed_keys, "customerkey", min_rows=hot_key_rows)
+    return stage_rows(join_sales_customers(sales, customer_side, hot_keys=hot))
 
 
 def stage_rows(joined: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def stage_of_invoice(spark: SparkSession, folder: str, invoice: str) -> DataFram
     """The stage of one invoice, its lines picked before they are de-duplicated and joined."""
     clean = clean_inputs(read_extracts(spark, folder))
     lines = clean.sales.filter(fill_text("invoice_number") == F.lit(str(invoice)))
-    return build_stage(replace(clean, sales=lines))
+    return build_stage(replace(clean, sales=lines, landed_keys=None))
 
 
 def clean_sales_lines_query(spark: SparkSession, folder: str) -> DataFrame:
