@@ -9,7 +9,9 @@ import tempfile
 import pytest
 
 from starmart.operators import analytics
-from starmart.operators.stage import build_stage, clean_inputs
+from starmart.operators.clean import type_sales_lines
+from starmart.operators.history import stage_as_of
+from starmart.operators.stage import CUSTOMER_SIDE_COLUMNS, build_stage, clean_inputs
 from starmart.sources.tables import read_extracts
 
 
@@ -60,3 +62,10 @@ def test_repeats_are_removed_once_per_stage(spark, odd_folder, capsys):
     plan = _plan(build_stage(clean_inputs(read_extracts(spark, odd_folder))), capsys)
     # One step before the shuffle and one after it.
     assert len(re.findall(r"Aggregate\(keys=\[[^\n]*\bsales_rep#", plan)) == 2
+
+
+def test_repeats_are_removed_once_under_dated_customers(spark, odd_folder, capsys):
+    landed = type_sales_lines(read_extracts(spark, odd_folder).vendas)
+    side = spark.createDataFrame([], ", ".join(f"{c} string" for c in CUSTOMER_SIDE_COLUMNS) + ", valid_from date, valid_to date")
+    plan = _plan(stage_as_of(landed.distinct(), side, landed.select("customerkey")), capsys)
+    assert len(re.findall(r"Aggregate\(keys=\[[^\n]*\bsales_rep#", plan)) == 2
