@@ -26,9 +26,10 @@ def monthly_delivery_refresh(spark: SparkSession, vendas: DataFrame, sales_path:
     star's tables and its four ';' outputs become current together, so a run
     that stops leaves the former ones in use.  A repeated run gives the same."""
     delivered = delivered_inputs(spark, load_delivery(spark, f"{root}/delivery", sales_path, master_path))
-    sales = type_sales_lines(vendas).unionByName(delivered.sales).distinct()
+    lines = type_sales_lines(vendas).unionByName(delivered.sales)
+    inputs = replace(delivered, sales=lines.distinct(), landed_keys=lines.select("customerkey"))
     with new_version(spark, f"{root}/star") as folder:
-        stage = materialize(build_stage(replace(delivered, sales=sales)), f"{folder}/work/stage")
+        stage = materialize(build_stage(inputs), f"{folder}/work/stage")
         star = deliver_star(build_star(stage), folder)
         publish_gold(star, folder)
     return star
