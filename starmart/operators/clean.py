@@ -79,6 +79,19 @@ def clean_sales_lines(vendas: DataFrame) -> DataFrame:
     return type_sales_lines(vendas).distinct()
 
 
+def distinct_line_columns(vendas: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows of :func:`clean_sales_lines` with the named columns only.
+
+    Lines are told apart by 128 bits of hashes over all their columns, so that
+    only the named columns travel.  A missing value counts in the hashes: text
+    as empty, which typed text never is, and a number by a flag."""
+    typed = type_sales_lines(vendas)
+    numbers = [*MONEY_COLUMNS, *QUANTITY_COLUMNS]
+    parts = [F.col(c) if c in numbers else F.coalesce(c, F.lit("")) for c in SALES_COLUMNS] + [F.isnull(c) for c in numbers]
+    lines = typed.select(*columns, F.xxhash64(*parts).alias("_line"), F.xxhash64(*reversed(parts)).alias("_line_backwards"))
+    return lines.distinct().select(*columns)
+
+
 def type_customers(clientes: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
     """Leaked headers dropped and every customer column typed, repeats kept;
     ``keep`` names extra columns to carry along."""
@@ -111,6 +124,7 @@ def clean_divisions(divisao: DataFrame) -> DataFrame:
 
 __all__ = [
     "cast_columns",
+    "distinct_line_columns",
     "distinct_rows",
     "clean_addresses",
     "clean_customers",

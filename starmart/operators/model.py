@@ -55,6 +55,9 @@ def with_dimension_keys(stage: DataFrame, encoding: str = "framed") -> DataFrame
     )
 
 
+FACT_LINE_COLUMNS = ["customerkey", "invoice_date", "invoice_number", "sales_amount", "sales_quantity"]
+"""What the three dimensions and the fact need of a sales line."""
+
 FACT_GRAIN = [*CUSTOMER_ATTRIBUTES, *LOCALITY_ATTRIBUTES, *TIME_ATTRIBUTES, "invoice_number"]
 """The fact's grain in natural attributes: each dimension key is a function of
 its attributes, so this grain equals (PK_CUSTOMER, PK_LOCALITY, PK_TIME, invoice)."""
@@ -138,6 +141,7 @@ def build_star(stage: DataFrame, encoding: str = "framed") -> Star:
 __all__ = [
     "DIMENSIONS",
     "FACT_GRAIN",
+    "FACT_LINE_COLUMNS",
     "fact_by_attributes",
     "Star",
     "build_star",

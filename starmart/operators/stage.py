@@ -11,6 +11,7 @@ date its customer bought on."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ from starmart.operators.clean import (
     clean_divisions,
     clean_regions,
     clean_sales_lines,
+    distinct_line_columns,
     drop_header_rows,
 )
 from starmart.operators.joins import DEFAULT_HOT_KEY_ROWS, heaviest_keys, salted_join
@@ -66,10 +68,11 @@ class CleanInputs:
     landed_keys: DataFrame | None = None
 
 
-def clean_inputs(extracts: Extracts) -> CleanInputs:
-    """Clean every extract as its cleaning operator defines."""
+def clean_inputs(extracts: Extracts, sales_columns: Sequence[str] | None = None) -> CleanInputs:
+    """Clean every extract as its cleaning operator defines.  With
+    ``sales_columns``, the sales lines carry only those columns."""
     return CleanInputs(
-        sales=clean_sales_lines(extracts.vendas),
+        sales=clean_sales_lines(extracts.vendas) if sales_columns is None else distinct_line_columns(extracts.vendas, sales_columns),
         customers=clean_customers(extracts.clientes),
         addresses=clean_addresses(extracts.endereco),
         regions=clean_regions(extracts.regiao),
@@ -154,8 +157,9 @@ def stage_from_customer_side(
 ) -> DataFrame:
     """The filled stage from cleaned sales lines and an enriched customer side
     (see :func:`enrich_customers`), which a long-running job can compute once.
-    Heavy customers are looked for in ``landed_keys`` if given, else in ``sales``."""
-    sales = sales.select(*SALES_COLUMNS)
+    Heavy customers are looked for in ``landed_keys`` if given, else in ``sales``.
+    Sales lines cut to some of their columns give a stage without the others."""
+    sales = sales.select(*[c for c in SALES_COLUMNS if c in sales.columns])
     hot = heaviest_keys(sales if landed_keys is None else landed_keys, "customerkey", min_rows=hot_key_rows)
     return stage_rows(join_sales_customers(sales, customer_side, hot_keys=hot))
 
@@ -163,13 +167,10 @@ def stage_from_customer_side(
 def stage_rows(joined: DataFrame) -> DataFrame:
     """Sales lines joined to their customer side, with calendar parts, as filled stage rows."""
     dated = joined.withColumn(_DAY, parse_dmy("invoice_date"))
-    parts = calendar_parts(F.col(_DAY))
-    staged = dated.select(
-        *[
-            parts[c].alias(c) if c in parts else F.col("sales_amount").alias("total") if c == "total" else F.col(c)
-            for c in STAGE_COLUMNS
-        ]
-    )
+    found = {c: F.col(c) for c in joined.columns} | calendar_parts(F.col(_DAY))
+    if "sales_amount" in found:
+        found["total"] = F.col("sales_amount")
+    staged = dated.select(*[found[c].alias(c) for c in STAGE_COLUMNS if c in found])
     return staged.select(*filled_columns(staged))
 
 

@@ -10,19 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators import estimates, grouping
 from starmart.operators.clean import clean_addresses, clean_customers
 from starmart.operators.model import fact_by_attributes
-from starmart.plans.star_queries import stage_of
+from starmart.plans.star_queries import fact_stage_of, stage_of
 from starmart.sources.tables import read_table
 from starmart.sources.workspace import checkpoint_root
 
 
 def approx_distinct_customers_by_region_month_query(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated buying customers per region and month."""
-    return estimates.approx_distinct_customers_by_region_month(stage_of(spark, folder))
+    return estimates.approx_distinct_customers_by_region_month(fact_stage_of(spark, folder))
 
 
 def approx_invoice_amount_quantiles_query(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated invoice amount quantiles per region."""
-    return estimates.approx_invoice_amount_quantiles(fact_by_attributes(stage_of(spark, folder)))
+    return estimates.approx_invoice_amount_quantiles(fact_by_attributes(fact_stage_of(spark, folder)))
 
 
 def approx_heavy_hitter_items_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,4 +40,4 @@ def customer_duplicate_groups_query(spark: SparkSession, folder: str) -> DataFra
 
 def monthly_sales_forecast_query(spark: SparkSession, folder: str) -> DataFrame:
     """2019 monthly sales forecast per region."""
-    return estimates.monthly_sales_forecast(stage_of(spark, folder))
+    return estimates.monthly_sales_forecast(fact_stage_of(spark, folder))

@@ -10,7 +10,7 @@ from starmart import NOT_PROVIDED
 from starmart.operators import analytics, lines, model, reports
 from starmart.operators.clean import clean_sales_lines
 from starmart.plans.sql_fragments import CLEAN_SALES_SQL, FACT_CTES, STAGE_CTES, date_sql, decimal_sql, header_sql, trim_sql, with_ctes
-from starmart.plans.star_queries import stage_of
+from starmart.plans.star_queries import fact_stage_of, stage_of
 from starmart.schemas import SALES_COLUMNS
 from starmart.sources.tables import read_table
 
@@ -21,14 +21,14 @@ def _clean_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def _fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The fact with its dimension attributes, aggregated once from the stage."""
-    return model.fact_by_attributes(stage_of(spark, folder))
+    return model.fact_by_attributes(fact_stage_of(spark, folder))
 
 
 def sales_report_by_attributes_query(
     spark: SparkSession, folder: str, by: Sequence[str] = ("country", "business_family", "year", "quarter")
 ) -> DataFrame:
     """Fact measures summed by any chosen attributes of the three dimensions."""
-    return reports.report_by_attributes(model.fact_by_attributes(stage_of(spark, folder)), by)
+    return reports.report_by_attributes(model.fact_by_attributes(fact_stage_of(spark, folder)), by)
 
 
 def sales_report_by_region_year_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +48,7 @@ def regional_manager_sales_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoice_size_distribution_query(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices per number of lines."""
-    return reports.invoice_size_distribution(model.fact_sales(stage_of(spark, folder)))
+    return reports.invoice_size_distribution(model.fact_sales(fact_stage_of(spark, folder)))
 
 
 def top_items_query(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
@@ -58,12 +58,12 @@ def top_items_query(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 def monthly_sales_by_region_query(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales per region."""
-    return reports.monthly_sales_by_region(stage_of(spark, folder))
+    return reports.monthly_sales_by_region(fact_stage_of(spark, folder))
 
 
 def sales_by_division_quarter_query(spark: SparkSession, folder: str) -> DataFrame:
     """Quarterly sales per division."""
-    return reports.sales_by_division_quarter(stage_of(spark, folder))
+    return reports.sales_by_division_quarter(fact_stage_of(spark, folder))
 
 
 def sales_rep_performance_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +93,7 @@ def on_time_delivery_by_month_query(spark: SparkSession, folder: str) -> DataFra
 
 def weekly_sales_query(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per year and ISO week."""
-    return reports.weekly_sales(stage_of(spark, folder))
+    return reports.weekly_sales(fact_stage_of(spark, folder))
 
 
 def unit_of_measure_mix_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,12 +108,12 @@ def adhoc_charges_by_month_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_country_city_query(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per country, state and city."""
-    return reports.sales_by_country_city(stage_of(spark, folder))
+    return reports.sales_by_country_city(fact_stage_of(spark, folder))
 
 
 def sales_rollup_region_division_query(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by region and division with subtotals."""
-    return reports.sales_rollup_region_division(stage_of(spark, folder))
+    return reports.sales_rollup_region_division(fact_stage_of(spark, folder))
 
 
 def sales_price_volume_split_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,47 +123,47 @@ def sales_price_volume_split_query(spark: SparkSession, folder: str) -> DataFram
 
 def customer_rank_in_region_query(spark: SparkSession, folder: str) -> DataFrame:
     """Customers ranked within their region."""
-    return analytics.customer_rank_in_region(stage_of(spark, folder))
+    return analytics.customer_rank_in_region(fact_stage_of(spark, folder))
 
 
 def customer_running_sales_query(spark: SparkSession, folder: str) -> DataFrame:
     """Daily and running sales per customer."""
-    return analytics.customer_running_sales(stage_of(spark, folder))
+    return analytics.customer_running_sales(fact_stage_of(spark, folder))
 
 
 def region_year_over_year_query(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly region sales against the previous year."""
-    return analytics.region_year_over_year(stage_of(spark, folder))
+    return analytics.region_year_over_year(fact_stage_of(spark, folder))
 
 
 def customer_rfm_query(spark: SparkSession, folder: str) -> DataFrame:
     """Recency, frequency and monetary value per customer."""
-    return analytics.customer_rfm(stage_of(spark, folder))
+    return analytics.customer_rfm(fact_stage_of(spark, folder))
 
 
 def new_customers_by_month_query(spark: SparkSession, folder: str) -> DataFrame:
     """First-time buyers per month."""
-    return analytics.new_customers_by_month(stage_of(spark, folder))
+    return analytics.new_customers_by_month(fact_stage_of(spark, folder))
 
 
 def cohort_retention_query(spark: SparkSession, folder: str) -> DataFrame:
     """Cohort retention by first-purchase month."""
-    return analytics.cohort_retention(stage_of(spark, folder))
+    return analytics.cohort_retention(fact_stage_of(spark, folder))
 
 
 def customer_concentration_query(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative share of sales by customer."""
-    return analytics.customer_concentration(stage_of(spark, folder))
+    return analytics.customer_concentration(fact_stage_of(spark, folder))
 
 
 def customer_purchase_gaps_query(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps between purchase days per customer."""
-    return analytics.customer_purchase_gaps(stage_of(spark, folder))
+    return analytics.customer_purchase_gaps(fact_stage_of(spark, folder))
 
 
 def daily_sales_moving_average_query(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sales with a seven-day moving average."""
-    return analytics.daily_sales_moving_average(stage_of(spark, folder))
+    return analytics.daily_sales_moving_average(fact_stage_of(spark, folder))
 
 
 def split_orders_query(spark: SparkSession, folder: str) -> DataFrame:

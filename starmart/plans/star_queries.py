@@ -3,6 +3,7 @@ invoice-level views.  Each function takes ``(spark, folder)``."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +31,15 @@ DEFAULT_INVOICE = "100109"
 """Invoice inspected by the invoice views when no other is named."""
 
 
-def stage_of(spark: SparkSession, folder: str) -> DataFrame:
-    """The filled sales stage over the extracts of ``folder``."""
-    return build_stage(clean_inputs(read_extracts(spark, folder)))
+def stage_of(spark: SparkSession, folder: str, sales_columns: Sequence[str] | None = None) -> DataFrame:
+    """The filled sales stage over the extracts of ``folder``, with all columns
+    of the sales lines or the named ones."""
+    return build_stage(clean_inputs(read_extracts(spark, folder), sales_columns))
+
+
+def fact_stage_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The stage with what the dimensions and the fact need of the sales lines."""
+    return stage_of(spark, folder, model.FACT_LINE_COLUMNS)
 
 
 def stage_of_invoice(spark: SparkSession, folder: str, invoice: str) -> DataFrame:
@@ -101,7 +108,7 @@ def dim_time_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_sales_query(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice fact."""
-    return model.fact_sales(stage_of(spark, folder))
+    return model.fact_sales(fact_stage_of(spark, folder))
 
 
 def build_sales_star_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,12 +120,12 @@ def build_sales_star_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_fact_query(spark: SparkSession, folder: str) -> DataFrame:
     """The fact with its position by amount, largest first."""
-    return ordering.sort_fact(model.fact_sales(stage_of(spark, folder)))
+    return ordering.sort_fact(model.fact_sales(fact_stage_of(spark, folder)))
 
 
 def top_invoices_query(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The ``n`` largest invoices."""
-    return ordering.top_invoices(model.fact_sales(stage_of(spark, folder)), n)
+    return ordering.top_invoices(model.fact_sales(fact_stage_of(spark, folder)), n)
 
 
 def invoice_totals_query(
