@@ -14,6 +14,9 @@ from starmart.plans.star_queries import fact_stage_of, stage_of
 from starmart.schemas import SALES_COLUMNS
 from starmart.sources.tables import read_table
 
+DELIVERY_LINE_COLUMNS = ["customerkey", "invoice_date", "actual_delivery_date", "promised_delivery_date"]
+"""What the delivery reports need of a sales line."""
+
 
 def _clean_sales(spark: SparkSession, folder: str) -> DataFrame:
     return clean_sales_lines(read_table(spark, folder, "vendas"))
@@ -83,12 +86,12 @@ def discount_depth_by_class_query(spark: SparkSession, folder: str) -> DataFrame
 
 def delivery_delay_by_region_query(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery delay per region."""
-    return reports.delivery_delay_by_region(stage_of(spark, folder))
+    return reports.delivery_delay_by_region(stage_of(spark, folder, DELIVERY_LINE_COLUMNS))
 
 
 def on_time_delivery_by_month_query(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly on-time delivery share."""
-    return reports.on_time_delivery_by_month(stage_of(spark, folder))
+    return reports.on_time_delivery_by_month(stage_of(spark, folder, DELIVERY_LINE_COLUMNS))
 
 
 def weekly_sales_query(spark: SparkSession, folder: str) -> DataFrame:

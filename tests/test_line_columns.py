@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from starmart.operators.clean import clean_sales_lines, distinct_line_columns
+from starmart.plans.report_queries import delivery_delay_by_region_query
 from starmart.schemas import SALES_COLUMNS
 from tests.conftest import as_multiset
 
@@ -18,3 +21,9 @@ def test_lines_that_differ_elsewhere_stay_apart(spark):
 def test_named_columns_hold_the_cleaned_lines(spark, odd_folder):
     vendas, columns = spark.read.parquet(f"{odd_folder}/vendas.parquet"), ["customerkey", "sales_amount"]
     assert as_multiset(distinct_line_columns(vendas, columns).collect()) == as_multiset(clean_sales_lines(vendas).select(*columns).collect())
+
+
+def test_a_delivery_report_shuffles_no_item_descriptions(spark, odd_folder, capsys):
+    capsys.readouterr()
+    delivery_delay_by_region_query(spark, odd_folder).explain()
+    assert not re.search(r"Aggregate\(keys=\[[^\n]*\bitem#", capsys.readouterr().out)
