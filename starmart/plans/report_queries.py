@@ -66,7 +66,7 @@ def monthly_sales_by_region_query(spark: SparkSession, folder: str) -> DataFrame
 
 def sales_by_division_quarter_query(spark: SparkSession, folder: str) -> DataFrame:
     """Quarterly sales per division."""
-    return reports.sales_by_division_quarter(fact_stage_of(spark, folder))
+    return reports.sales_by_division_quarter(stage_of(spark, folder, [*model.FACT_LINE_COLUMNS, "sales_margin_amount"]))
 
 
 def sales_rep_performance_query(spark: SparkSession, folder: str) -> DataFrame:
